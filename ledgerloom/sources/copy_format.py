@@ -83,14 +83,14 @@ def in_scope_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _checks(values: Column) -> list[tuple[str, Column]]:
-    """(reason, failing condition) for every typed field, in reject order."""
-    fields = TARGET_SCHEMA.fields
+def _reject_reason(v: Column) -> Column:
+    """The first reason a line with field values ``v`` cannot load, else NULL.
 
-    def v(i: int) -> Column:
-        return values[i]
+    ``v`` is NULL for a line with an unclosed quote.
+    """
+    fields = TARGET_SCHEMA.fields
 
-    def bad_all(conds: list[Column]) -> Column:
+    def any_bad(conds: list[Column]) -> Column:
         out = F.lit(False)
         for c in conds:
             out = out | F.coalesce(c, F.lit(False))
@@ -98,8 +98,8 @@ def _checks(values: Column) -> list[tuple[str, Column]]:
 
     dates, counts, amounts, scores = [], [], [], []
     for i, f in enumerate(fields):
-        x = v(i)
-        name, kind = f.name, f.dataType.typeName()
+        x = F.get(v, i)
+        kind = f.dataType.typeName()
         if kind == "date":
             ok = x.rlike(DATE_TEXT) & F.try_to_date(x, "yyyy-MM-dd").isNotNull()
             dates.append(x.isNotNull() & ~ok)
@@ -113,52 +113,67 @@ def _checks(values: Column) -> list[tuple[str, Column]]:
             d = x.try_cast("double")
             ok = x.rlike(SCORE_TEXT) & d.isNotNull() & ~F.isnan(d) & (F.abs(d) != F.lit(float("inf")))
             scores.append(x.isNotNull() & ~ok)
-        elif name == KEY:
-            key_bad = x.isNull() | (x == F.lit(""))
-    return [
-        ("null_key", key_bad),
-        ("bad_date", bad_all(dates)),
-        ("bad_count", bad_all(counts)),
-        ("bad_amount", bad_all(amounts)),
-        ("bad_score", bad_all(scores)),
-    ]
-
-
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """In-scope lines with their field values and the first reject reason.
-
-    Adds ``_values`` (array of 55 texts, NULL for ``\\N``) and ``reason``
-    (NULL for a line that loads).
-    """
-    scoped = in_scope_lines(lines)
-    closed = F.col("line").rlike(WELL_FORMED)
-    raw = split_fields(F.col("line"))
-    staged = scoped.withColumn("_closed", closed).withColumn(
-        "_raw", F.when(F.col("_closed"), raw)
-    )
-    staged = staged.withColumn("_values", F.transform(F.col("_raw"), field_value))
-    n = len(TARGET_SCHEMA.fields)
-    reason = F.when(~F.col("_closed"), F.lit("unclosed_quote")).when(
-        F.size("_raw") != F.lit(n), F.lit("field_count")
+    key = F.get(v, fields.index(TARGET_SCHEMA[KEY]))
+    return (
+        F.when(v.isNull(), F.lit("unclosed_quote"))
+        .when(F.size(v) != F.lit(len(fields)), F.lit("field_count"))
+        .when(key.isNull() | (key == F.lit("")), F.lit("null_key"))
+        .when(any_bad(dates), F.lit("bad_date"))
+        .when(any_bad(counts), F.lit("bad_count"))
+        .when(any_bad(amounts), F.lit("bad_amount"))
+        .when(any_bad(scores), F.lit("bad_score"))
     )
-    for name, bad in _checks(F.col("_values")):
-        reason = reason.when(bad, F.lit(name))
-    return staged.withColumn("reason", reason).drop("_raw", "_closed")
 
 
-def typed_rows(classified: DataFrame) -> DataFrame:
-    """Accepted lines as ``load_id``, ``line_no`` and the 55 typed target columns."""
-    ok = classified.where(F.col("reason").isNull())
+def _typed(v: Column) -> Column:
+    """The 55 field values typed as the merchant target, as one struct."""
     cols = []
     for i, f in enumerate(TARGET_SCHEMA.fields):
-        x = F.col("_values")[i]
+        x = F.get(v, i)
         kind = f.dataType.typeName()
         if kind == "date":
             x = F.try_to_date(x, "yyyy-MM-dd")
         elif kind != "string":
             x = x.try_cast(f.dataType)
         cols.append(x.cast(f.dataType).alias(f.name))
-    return ok.select("load_id", "line_no", *cols)
+    return F.struct(*cols)
+
+
+def parse_line(line: Column) -> Column:
+    """A line parsed into ``struct(values, reason, row)``.
+
+    ``values`` holds the field texts (NULL for a bare ``\\N``), ``reason`` the
+    first reject reason or NULL, and ``row`` the typed target row. The field
+    array is bound once as a lambda argument, so the line is split a single
+    time however many checks read it.
+    """
+    closed = line.rlike(WELL_FORMED)
+    values = F.transform(F.when(closed, split_fields(line)), field_value)
+    return F.get(
+        F.transform(
+            F.array(values),
+            lambda v: F.struct(v.alias("values"), _reject_reason(v).alias("reason"), _typed(v).alias("row")),
+        ),
+        0,
+    )
+
+
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """In-scope lines with their parse: ``_parsed`` and the first ``reason``.
+
+    ``reason`` is NULL for a line that loads.
+    """
+    return (
+        in_scope_lines(lines)
+        .withColumn("_parsed", parse_line(F.col("line")))
+        .withColumn("reason", F.col("_parsed.reason"))
+    )
+
+
+def typed_rows(classified: DataFrame) -> DataFrame:
+    """Accepted lines as ``load_id``, ``line_no`` and the 55 typed target columns."""
+    ok = classified.where(F.col("reason").isNull())
+    return ok.select("load_id", "line_no", "_parsed.row.*")
 
 
 def parse_copy_lines(lines: DataFrame) -> DataFrame:
