@@ -198,34 +198,35 @@ def fill_first_seen(target: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
-def incremental_merge(target: DataFrame, facts: DataFrame, load_date=None) -> DataFrame:
-    """Apply new transactions without erasing enrichment columns.
+def merge_grain(target: DataFrame, facts: DataFrame) -> DataFrame:
+    """Valid facts reduced to (key parts, account) with a flag for new load dates.
 
-    In one aggregate over the valid facts and one outer join with the target:
-
-    1. facts whose load date is not yet in the target (SQL ``NOT IN``) are new;
-    2. key texts of new facts that the target lacks are inserted with their
-       key parts and ``record_load_date = load_date``;
-    3. every target key found in the facts gets its four metrics recomputed
-       over all of its facts (a NULL sum overwrites);
-    4. a NULL ``first_occur_date`` is filled with the earliest posting date.
-
-    Everything else in the target is kept.
+    This is the staging step of :func:`incremental_merge`: sums, counts and
+    date extremes per merchant and account, plus ``_new`` (1 when any of the
+    rows has a load date that is not yet in the target, SQL ``NOT IN``).
+    Grains of several fact sets can be unioned and applied together.
     """
-    stamp = parse_date(load_date, dt.date.today())
     valid = facts.where(is_valid_merchant())
     marked = mark_loaded_dates(valid, target)
     flagged = marked.withColumn("_new", not_yet_loaded(marked, target).cast("int"))
-    # Account grain first: exact distinct counts per key text, and the key
-    # parts of each text, both come from this one shuffle.
-    grain = flagged.groupBy(*KEY_PARTS, ACCOUNT).agg(
+    return flagged.groupBy(*KEY_PARTS, ACCOUNT).agg(
         F.sum(AMOUNT).alias("_usd"),
         F.count(F.lit(1)).alias("_rows"),
         F.max(POSTED).alias("_last"),
         F.min(POSTED).alias("_first"),
         F.max("_new").alias("_new"),
-    ).withColumn(KEY, party_key())
-    per_key = grain.groupBy(KEY).agg(
+    )
+
+
+def apply_merge_grain(target: DataFrame, grain: DataFrame, load_date=None) -> DataFrame:
+    """Insert new keys, refresh metrics and fill first-seen dates from a grain.
+
+    Grain rows of one (merchant, account) may repeat (from several fact
+    sets); they are combined here, so accounts are counted once per key text.
+    """
+    stamp = parse_date(load_date, dt.date.today())
+    keyed = grain.withColumn(KEY, party_key())
+    per_key = keyed.groupBy(KEY).agg(
         F.count_distinct(ACCOUNT).alias("counter_party_cnt"),
         F.sum("_usd").cast("decimal(28,2)").alias("total_usd_amount"),
         F.sum("_rows").cast("bigint").alias("total_tnx_count"),
@@ -234,7 +235,7 @@ def incremental_merge(target: DataFrame, facts: DataFrame, load_date=None) -> Da
         F.max("_new").alias("_new"),
     )
     tuples = pick_one_per_key(
-        grain.groupBy(KEY, *KEY_PARTS).agg(F.sum("_rows").alias("total_tnx_count"))
+        keyed.groupBy(KEY, *KEY_PARTS).agg(F.sum("_rows").alias("total_tnx_count"))
     ).select(KEY, *KEY_PARTS)
 
     updated = refresh_from(target, per_key)
@@ -247,6 +248,25 @@ def incremental_merge(target: DataFrame, facts: DataFrame, load_date=None) -> Da
     return updated.unionByName(conform_to_target(inserted, stamp).select(target.columns))
 
 
+def incremental_merge(target: DataFrame, facts: DataFrame, load_date=None) -> DataFrame:
+    """Apply new transactions without erasing enrichment columns.
+
+    In one aggregate over the valid facts and one outer join with the target:
+
+    1. facts whose load date is not yet in the target (SQL ``NOT IN``) are new;
+    2. key texts of new facts that the target lacks are inserted with their
+       key parts and ``record_load_date = load_date``;
+    3. every target key found in the facts gets its four metrics recomputed
+       over all of its facts (a NULL sum overwrites);
+    4. a NULL ``first_occur_date`` is filled with the earliest posting date.
+
+    Everything else in the target is kept. The account-grain aggregate feeds
+    both the per-key metrics and the choice of key parts, so the facts are
+    read and shuffled once.
+    """
+    return apply_merge_grain(target, merge_grain(target, facts), load_date)
+
+
 def refresh_from(target: DataFrame, per_key: DataFrame) -> DataFrame:
     """Target rows with metrics from ``per_key`` and first-seen dates filled."""
     fresh = per_key.select(
