@@ -19,3 +19,9 @@ QUERIES = [
 def test_query_matches_expected_sql(spark, sf001, name):
     df = getattr(runs, name)(spark, sf001)
     assert_same_rows(df, sf001, expected_sql(name))
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_matches_expected_sql_on_odd_rows(spark, odd_dir, name):
+    df = getattr(runs, name)(spark, odd_dir)
+    assert_same_rows(df, odd_dir, expected_sql(name))
