@@ -8,7 +8,6 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from ledgerloom.operators.rollup import conform_to_target
 from ledgerloom.schema import CARD_TXN_COLUMNS, CARD_TXN_SCHEMA, KEY_PARTS
 
 D = dt.date
@@ -40,15 +39,10 @@ def parts(**changes):
 
 def target_df(spark, rows: list[dict]):
     """A merchant target from partial rows; missing columns are NULL."""
-    from pyspark.sql import Row
+    from ledgerloom.schema import TARGET_SCHEMA
 
-    if not rows:
-        from ledgerloom.schema import TARGET_SCHEMA
-
-        return spark.createDataFrame([], TARGET_SCHEMA)
-    cols = sorted({k for r in rows for k in r})
-    df = spark.createDataFrame([Row(**{c: r.get(c) for c in cols}) for r in rows])
-    return conform_to_target(df)
+    names = TARGET_SCHEMA.fieldNames()
+    return spark.createDataFrame([tuple(r.get(c) for c in names) for r in rows], TARGET_SCHEMA)
 
 
 __all__ = ["CARD_TXN_COLUMNS", "D", "facts_df", "parts", "target_df", "txn"]
