@@ -206,6 +206,18 @@ def stage_batch_partials(
     )
 
 
+def cluster_by_window(partials: DataFrame) -> DataFrame:
+    """Arrange staged partials for a write partitioned by ``batch_start``.
+
+    Range partitioning on (window, key parts, account) gives each task a
+    contiguous run of windows, so the write makes about one file per task
+    plus one per window boundary instead of one per task and window, and a
+    busy window is still spread over several tasks.
+    """
+    n = int(partials.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return partials.repartitionByRange(n, "batch_start", *KEY_PARTS, ACCOUNT)
+
+
 def merge_staged_partials(partials: DataFrame, load_date=None) -> DataFrame:
     """Merge staged partials of any set of windows into exact merchant rows.
 

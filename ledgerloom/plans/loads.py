@@ -295,7 +295,9 @@ def staged_merge(
 
     def build(current: DataFrame) -> DataFrame:
         stage_path = f"{wh.root}/{STAGE_TABLE}"
-        partials = R.stage_batch_partials(wh.read(FACTS_TABLE), start, end, window_days, max_batches)
+        partials = R.cluster_by_window(
+            R.stage_batch_partials(wh.read(FACTS_TABLE), start, end, window_days, max_batches)
+        )
         (
             partials.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

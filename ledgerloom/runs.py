@@ -97,7 +97,7 @@ def stage_batch_partials(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly partials at account grain, written partitioned by window and read back."""
     wh = Warehouse.create(spark)
     partials = R.stage_batch_partials(facts(spark, folder), BATCH_START, BATCH_END, BATCH_DAYS)
-    wh.publish("merchant_stage", partials, partition_by=["batch_start"])
+    wh.publish("merchant_stage", R.cluster_by_window(partials), partition_by=["batch_start"])
     return wh.read("merchant_stage").select(*R.STAGE_COLUMNS)
 
 
