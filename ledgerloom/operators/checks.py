@@ -50,45 +50,65 @@ def date_coverage(target: DataFrame) -> DataFrame:
 def post_load_validation(target: DataFrame, facts: DataFrame, start_date=None, end_date=None) -> DataFrame:
     """Target totals next to expected totals, their matches and the date coverage.
 
-    Each side is a one-row aggregate; the three are combined as scalar
-    subqueries, so no join is planned. Two NULLs count as equal.
+    Target rows and valid transactions are stacked into one frame and
+    summarised by a single aggregate, so each table is scanned once and no
+    join is planned. Two NULLs count as equal.
     """
-    t = target_totals(target)
-    e = expected_totals(facts, start_date, end_date)
-    c = date_coverage(target)
-    tgt_rows = t.select("tgt_rows").scalar()
-    tgt_usd = t.select("tgt_total_usd").scalar()
-    tgt_tnx = t.select("tgt_total_tnx").scalar()
-    exp_rows = e.select("expected_rows").scalar()
-    exp_usd = e.select("expected_total_usd").scalar()
-    exp_tnx = e.select("expected_total_tnx").scalar()
-    spark = target.sparkSession
-    return spark.range(1).select(
-        tgt_rows.alias("tgt_rows"),
-        tgt_usd.alias("tgt_total_usd"),
-        tgt_tnx.alias("tgt_total_tnx"),
-        exp_rows.alias("expected_rows"),
-        exp_usd.alias("expected_total_usd"),
-        exp_tnx.alias("expected_total_tnx"),
-        tgt_rows.eqNullSafe(exp_rows).alias("rows_match"),
-        tgt_usd.eqNullSafe(exp_usd).alias("usd_match"),
-        tgt_tnx.eqNullSafe(exp_tnx).alias("tnx_match"),
-        c.select("min_first_occur").scalar().alias("min_first_occur"),
-        c.select("max_last_tnx").scalar().alias("max_last_tnx"),
+    valid = facts.where(is_valid_merchant())
+    if start_date is not None or end_date is not None:
+        valid = valid.where(in_window(POSTED, parse_date(start_date), parse_date(end_date)))
+    tgt = target.select(
+        F.lit(True).alias("_tgt"),
+        F.col("total_usd_amount").cast("decimal(38,2)").alias("_tusd"),
+        F.col("total_tnx_count").alias("_ttnx"),
+        F.col("first_occur_date").alias("_first"),
+        F.col("last_tnx_date").alias("_last"),
+    )
+    exp = valid.select(F.lit(False).alias("_tgt"), party_key().alias("_key"), F.col(AMOUNT).alias("_amt"))
+    both = tgt.unionByName(exp, allowMissingColumns=True)
+    totals = both.agg(
+        F.count_if(F.col("_tgt")).alias("tgt_rows"),
+        F.sum("_tusd").cast("decimal(38,2)").alias("tgt_total_usd"),
+        F.sum("_ttnx").cast("bigint").alias("tgt_total_tnx"),
+        F.count_distinct("_key").alias("expected_rows"),
+        F.sum("_amt").cast("decimal(28,2)").alias("expected_total_usd"),
+        F.count_if(~F.col("_tgt")).alias("expected_total_tnx"),
+        F.min("_first").alias("min_first_occur"),
+        F.max("_last").alias("max_last_tnx"),
+    )
+    return totals.select(
+        "tgt_rows",
+        "tgt_total_usd",
+        "tgt_total_tnx",
+        "expected_rows",
+        "expected_total_usd",
+        "expected_total_tnx",
+        F.col("tgt_rows").eqNullSafe(F.col("expected_rows")).alias("rows_match"),
+        F.col("tgt_total_usd").eqNullSafe(F.col("expected_total_usd")).alias("usd_match"),
+        F.col("tgt_total_tnx").eqNullSafe(F.col("expected_total_tnx")).alias("tnx_match"),
+        "min_first_occur",
+        "max_last_tnx",
     )
 
 
 def target_key_validation(target: DataFrame) -> DataFrame:
-    """Counts of key problems in the target (one row)."""
-    per_key = target.groupBy(KEY).agg(F.count(F.lit(1)).alias("n"))
-    repeated = per_key.where(F.col(KEY).isNotNull() & (F.col("n") > 1)).select(F.count(F.lit(1))).scalar()
-    mismatch = F.col(KEY).isNull() | (F.col(KEY) != party_key())
-    return target.agg(
-        F.count(F.lit(1)).alias("row_cnt"),
-        F.count_if(F.col(KEY).isNull()).alias("null_keys"),
-        repeated.alias("repeated_keys"),
-        F.count_if(F.col(KEY).isNotNull() & mismatch).alias("mismatched_keys"),
-        F.count_if(F.col(LOAD_DATE).isNull()).alias("null_load_dates"),
+    """Counts of key problems in the target (one row).
+
+    Rows are first counted per key, then the per-key counts are summed, so
+    the target is read once.
+    """
+    mismatch = F.col(KEY) != party_key()
+    per_key = target.groupBy(KEY).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.coalesce(mismatch, F.lit(False))).alias("mismatched"),
+        F.count_if(F.col(LOAD_DATE).isNull()).alias("null_dates"),
+    )
+    return per_key.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("row_cnt"),
+        F.coalesce(F.sum(F.when(F.col(KEY).isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_keys"),
+        F.count_if(F.col(KEY).isNotNull() & (F.col("n") > 1)).alias("repeated_keys"),
+        F.coalesce(F.sum("mismatched"), F.lit(0)).cast("bigint").alias("mismatched_keys"),
+        F.coalesce(F.sum("null_dates"), F.lit(0)).cast("bigint").alias("null_load_dates"),
     )
 
 

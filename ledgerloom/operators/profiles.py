@@ -114,7 +114,8 @@ def merchant_volume_top_k(facts: DataFrame, start_date=None, end_date=None, k: i
     end = parse_date(end_date, DEFAULT_END)
     valid = facts.where(is_valid_merchant() & in_window(POSTED, start, end))
     counts = valid.groupBy(party_key().alias(KEY)).agg(F.count(F.lit(1)).alias("row_cnt"))
-    total = valid.select(F.count(F.lit(1))).scalar()
+    # The total is summed from the per-key counts, whose shuffle it reuses.
+    total = counts.select(F.sum("row_cnt")).scalar()
     top = counts.orderBy(F.desc("row_cnt"), F.asc(KEY)).limit(int(k))
     w = Window.orderBy(F.desc("row_cnt"), F.asc(KEY))
     return top.select(
