@@ -63,11 +63,14 @@ def measures(
     ]
 
 
-def conform_to_target(df: DataFrame, load_date: dt.date | None = None) -> DataFrame:
+def conform_to_target(
+    df: DataFrame, load_date: dt.date | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
     """Name, order and type the columns as the 55-column merchant target.
 
     Columns the frame lacks (network and enrichment) become typed NULLs. When
     ``load_date`` is given it is stamped on every row as ``record_load_date``.
+    Columns named in ``keep`` follow the target columns unchanged.
     """
     if load_date is not None:
         df = df.withColumn(LOAD_DATE, F.lit(load_date))
@@ -77,6 +80,7 @@ def conform_to_target(df: DataFrame, load_date: dt.date | None = None) -> DataFr
             (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
             for f in TARGET_SCHEMA.fields
         ]
+        + [F.col(c) for c in keep]
     )
 
 

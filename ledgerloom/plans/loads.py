@@ -173,7 +173,9 @@ def last_window_rows(per_window: DataFrame, load_date: dt.date) -> DataFrame:
 
     Equals loading the windows one by one in date order with replacement:
     a later window overwrites every earlier figure of the key. Rows that
-    share a key text inside that window keep one row.
+    share a key text inside that window keep one row. A key has at most one
+    row per window and tuple, so the join back to its latest window stays
+    small per key.
     """
     last = per_window.groupBy(KEY).agg(F.max("batch_start").alias("_last"))
     latest = per_window.join(last, on=KEY).where(F.col("batch_start") == F.col("_last"))
@@ -395,6 +397,7 @@ __all__ = [
 
 COPY_LINES_TABLE = "copy_lines"
 REJECTS_TABLE = "copy_rejects"
+PARSED_TABLE = "copy_lines_parsed"
 
 
 def copy_load_ingest(
@@ -411,7 +414,10 @@ def copy_load_ingest(
 
     def build(current: DataFrame) -> DataFrame:
         source = lines if lines is not None else wh.read(COPY_LINES_TABLE)
-        classified = C.classify_lines(source)
+        # Parse once: the parsed lines are written as a table and read back
+        # for both the quarantine and the load.
+        wh.publish(PARSED_TABLE, C.classify_lines(source))
+        classified = wh.read(PARSED_TABLE)
         wh.append(
             REJECTS_TABLE,
             classified.where(F.col("reason").isNotNull()).select("load_id", "line_no", "line", "reason"),
