@@ -61,7 +61,11 @@ def test_month_layout_round_trips_and_prunes(spark, sf001):
     want = facts.withColumn("posted_month", F.trunc("transaction_posted_dt", "month"))
     assert laid.exceptAll(want).count() == 0 and want.exceptAll(laid).count() == 0
     window = tables.read_months(laid, dt.date(2025, 3, 10), dt.date(2025, 4, 20))
-    plan = window._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        plan = window._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
     pruning = plan[plan.index("PartitionFilters: [") :].split("]")[0]
     assert "posted_month" in pruning and ">= 2025-03-01" in pruning and "< 2025-04-20" in pruning
     direct = facts.where(
