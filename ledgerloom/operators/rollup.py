@@ -222,6 +222,22 @@ def cluster_by_window(partials: DataFrame) -> DataFrame:
     return partials.repartitionByRange(n, "batch_start", *KEY_PARTS, ACCOUNT)
 
 
+def write_staged_partials(partials: DataFrame, path: str) -> None:
+    """Write staged partials partitioned by ``batch_start``, replacing only their windows.
+
+    Dynamic partition overwrite replaces the folders of the windows present
+    in ``partials`` and leaves every other staged window as it was, so a
+    window can be re-staged on its own.
+    """
+    (
+        cluster_by_window(partials)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_start")
+        .parquet(path)
+    )
+
+
 def merge_staged_partials(partials: DataFrame, load_date=None) -> DataFrame:
     """Merge staged partials of any set of windows into exact merchant rows.
 

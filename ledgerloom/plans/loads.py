@@ -297,18 +297,11 @@ def staged_merge(
 
     def build(current: DataFrame) -> DataFrame:
         stage_path = f"{wh.root}/{STAGE_TABLE}"
-        partials = R.cluster_by_window(
-            R.stage_batch_partials(wh.read(FACTS_TABLE), start, end, window_days, max_batches)
-        )
-        (
-            partials.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_start")
-            .parquet(stage_path)
-        )
+        partials = R.stage_batch_partials(wh.read(FACTS_TABLE), start, end, window_days, max_batches)
+        R.write_staged_partials(partials, stage_path)
         if not windows:
             return current
-        staged = wh.spark.read.parquet(stage_path).where(
+        staged = wh.spark.read.schema(partials.schema).parquet(stage_path).where(
             (F.col("batch_start") >= F.lit(windows[0][0])) & (F.col("batch_start") <= F.lit(windows[-1][0]))
         )
         merged = R.merge_staged_partials(staged, stamp)

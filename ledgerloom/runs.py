@@ -96,9 +96,10 @@ def window_batch_rollup(spark: SparkSession, folder: str) -> DataFrame:
 def stage_batch_partials(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly partials at account grain, written partitioned by window and read back."""
     wh = Warehouse.create(spark)
+    path = f"{wh.root}/merchant_stage"
     partials = R.stage_batch_partials(facts(spark, folder), BATCH_START, BATCH_END, BATCH_DAYS)
-    wh.publish("merchant_stage", R.cluster_by_window(partials), partition_by=["batch_start"])
-    return wh.read("merchant_stage").select(*R.STAGE_COLUMNS)
+    R.write_staged_partials(partials, path)
+    return spark.read.schema(partials.schema).parquet(path).select(*R.STAGE_COLUMNS)
 
 
 def merge_staged_partials(spark: SparkSession, folder: str) -> DataFrame:

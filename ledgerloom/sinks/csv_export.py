@@ -87,7 +87,7 @@ def export_copy_csv(df: DataFrame, path: str, num_files: int = 0, **options) ->
     ``num_files > 0`` spreads the rows over that many files (one writer
     each); otherwise the input partitioning is kept.
     """
-    out = copy_csv_lines(df, key=None, **options)
-    if num_files and num_files > 0:
-        out = out.repartition(int(num_files))
+    from ledgerloom.sinks.tables import spread_writers
+
+    out = spread_writers(copy_csv_lines(df, key=None, **options), num_files)
     out.write.mode("errorifexists").option("lineSep", "\n").text(path)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.dates import month_start
 from ledgerloom.functions.keys import party_key
 from ledgerloom.plans.warehouse import Warehouse
-from ledgerloom.schema import CARD_TXN_COLUMNS, KEY, KEY_PARTS, POSTED
+from ledgerloom.schema import ACCOUNT, CARD_TXN_COLUMNS, KEY, KEY_PARTS, POSTED
 
 
 def sandbox_snapshot(
@@ -63,11 +63,13 @@ def write_month_layout(
 ) -> DataFrame:
     """Rewrite transactions partitioned by posting month, sorted by merchant key.
 
-    Rows are range-partitioned on (month, key parts) before the write, so a
-    busy month is spread over several tasks instead of landing in one, and
-    each file holds a sorted run of merchants: parquet min/max statistics
-    then let merchant lookups skip most row groups, and a month filter
-    prunes whole folders. ``files_per_month`` scales the number of ranges.
+    Rows are range-partitioned on (month, key parts, account, posting date)
+    before the write, so a busy month, and even a single merchant holding a
+    large share of a month, is spread over several tasks instead of landing
+    in one. Each file holds a sorted run of merchants: parquet min/max
+    statistics then let merchant lookups skip most row groups, and a month
+    filter prunes whole folders. ``files_per_month`` scales the number of
+    ranges.
     """
     laid = month_layout(facts)
     spark = facts.sparkSession
@@ -75,9 +77,8 @@ def write_month_layout(
     if files_per_month and files_per_month > 0:
         months = laid.select("posted_month").distinct().count()
         n = max(months * int(files_per_month), 1)
-    ordered = laid.repartitionByRange(n, "posted_month", *KEY_PARTS).sortWithinPartitions(
-        "posted_month", *KEY_PARTS
-    )
+    order = ["posted_month", *KEY_PARTS, ACCOUNT, POSTED]
+    ordered = laid.repartitionByRange(n, *order).sortWithinPartitions(*order)
     wh.publish(name, ordered, partition_by=["posted_month"])
     return wh.read(name).select(*CARD_TXN_COLUMNS, "posted_month")
 
@@ -95,3 +96,15 @@ def read_months(laid_out: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
         & (F.col(POSTED) >= F.lit(start))
         & (F.col(POSTED) < F.lit(end))
     )
+
+
+def spread_writers(df: DataFrame, writers: int, *keys: str) -> DataFrame:
+    """Spread rows over ``writers`` tasks (one output file or connection each).
+
+    With keys, rows with the same key go to the same writer, so parallel
+    writers never touch the same key; ``writers <= 0`` leaves the
+    partitioning alone.
+    """
+    if not writers or writers <= 0:
+        return df
+    return df.repartition(int(writers), *keys) if keys else df.repartition(int(writers))

@@ -207,3 +207,29 @@ def test_staged_merge_restages_a_window_without_double_counting(spark):
     (row,) = wh.read(L.TARGET_TABLE).collect()
     assert row["total_tnx_count"] == 2
     assert R.merchant_rollup(facts, "2024-01-01", "2024-01-15", "2026-01-01").count() == 1
+
+
+def test_restaging_one_window_replaces_only_its_partition(spark, sf001):
+    from collections import Counter
+
+    facts = spark.read.parquet(f"{sf001}/card_txn.parquet")
+    wh = Warehouse.create(spark)
+    path = f"{wh.root}/stage"
+    everything = R.stage_batch_partials(facts, "2024-01-01", "2024-03-04", 7)
+
+    def staged():
+        return Counter(map(tuple, spark.read.schema(everything.schema).parquet(path).select(everything.columns).collect()))
+
+    R.write_staged_partials(everything, path)
+    snapshot = staged()
+    R.write_staged_partials(R.stage_batch_partials(facts, "2024-01-15", "2024-01-22", 7), path)
+    assert staged() == snapshot
+    only_new = R.stage_batch_partials(facts.where(F.col("usd_amt") > 0), "2024-01-15", "2024-01-22", 7)
+    R.write_staged_partials(only_new, path)
+    window = D(2024, 1, 15)
+    after = staged()
+    assert Counter({k: v for k, v in after.items() if k[0] != window}) == Counter(
+        {k: v for k, v in snapshot.items() if k[0] != window}
+    )
+    assert Counter({k: v for k, v in after.items() if k[0] == window}) == Counter(map(tuple, only_new.collect()))
+    assert after != snapshot
