@@ -6,6 +6,6 @@ SELECT job_name,
   count(*) FILTER (WHERE upper(trim(run_status)) = 'SUCCESS') AS successes,
   count(*) FILTER (WHERE upper(trim(run_status)) = 'FAILED') AS failures,
   count(*) FILTER (WHERE final_ts IS NULL) AS unfinished,
-  max(final_ts) FILTER (WHERE upper(trim(run_status)) = 'SUCCESS') AS last_success_ts,
+  CAST(max(final_ts) FILTER (WHERE upper(trim(run_status)) = 'SUCCESS') AS TIMESTAMP) AS last_success_ts,
   CAST(sum(record_count_diff) FILTER (WHERE upper(trim(run_status)) = 'SUCCESS') AS BIGINT) AS rows_added
 FROM a GROUP BY job_name
