@@ -5,10 +5,19 @@ All are aggregates with map-side combining; none collects rows to the driver.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.dates import DEFAULT_END, DEFAULT_START, in_window, month_start, parse_date
+from ledgerloom.functions.dates import (
+    DEFAULT_END,
+    DEFAULT_START,
+    in_window,
+    month_start,
+    parse_date,
+    window_index,
+)
 from ledgerloom.functions.keys import legacy_key, party_key
 from ledgerloom.functions.validity import invalid_reason, is_valid_merchant
 from ledgerloom.schema import CARD_TXN_COLUMNS, KEY, KEY_PARTS, LOAD_DATE, POSTED
@@ -180,3 +189,48 @@ def pending_load_dates(facts: DataFrame, target: DataFrame) -> DataFrame:
     return pending.groupBy(LOAD_DATE).agg(
         F.count(F.lit(1)).alias("row_cnt"), F.count_distinct(party_key()).alias("merchant_cnt")
     )
+
+
+def late_rows_after_load(
+    facts: DataFrame,
+    audit: DataFrame,
+    anchor=None,
+    window_days: int = 7,
+    job_name: str = "card_merchants_windowed",
+) -> DataFrame:
+    """Per successfully loaded window, the valid rows that arrived after its last load.
+
+    A windowed load only sees the rows loaded before it ran; rows posted in
+    its window but loaded on a later day are missing from the target until
+    the window is loaded again. Windows are the ``window_days``-long windows
+    from ``anchor`` that the audit log records as successful for
+    ``job_name`` (status compared trimmed and ignoring case). Transactions are
+    first counted per (window, load date), so only that small table meets
+    the window summary in the join.
+    """
+    start = parse_date(anchor, dt.date(2024, 1, 1))
+    w = max(int(window_days), 1)
+    ok = audit.where(
+        (F.col("job_name") == F.lit(job_name)) & (F.upper(F.trim(F.col("run_status"))) == F.lit("SUCCESS"))
+    )
+    windows = ok.groupBy("window_start", "window_end").agg(F.max("final_ts").alias("last_load_ts")).where(
+        F.col("window_start").isNotNull()
+        & (F.col("window_end") == F.date_add("window_start", w))
+        & (F.pmod(F.datediff("window_start", F.lit(start)), F.lit(w)) == 0)
+    )
+    per_day = (
+        facts.where(is_valid_merchant() & F.col(POSTED).isNotNull())
+        .withColumn("window_start", F.date_add(F.lit(start), window_index(POSTED, start, w) * F.lit(w)))
+        .groupBy("window_start", LOAD_DATE)
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("usd_amt").alias("usd"))
+    )
+    late = F.col(LOAD_DATE) > F.to_date(F.col("last_load_ts"))
+    return (
+        windows.join(per_day, on="window_start", how="left")
+        .groupBy("window_start", "window_end", "last_load_ts")
+        .agg(
+            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("posted_rows"),
+            F.coalesce(F.sum(F.when(late, F.col("n"))), F.lit(0)).cast("bigint").alias("late_rows"),
+            F.sum(F.when(late, F.col("usd"))).cast("decimal(28,2)").alias("late_usd"),
+        )
+    )

@@ -319,5 +319,10 @@ def dormant_merchants(spark: SparkSession, folder: str) -> DataFrame:
     return checks.dormant_merchants(target(spark, folder), facts(spark, folder))
 
 
+def late_rows_after_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows each successfully loaded weekly window missed by arriving later."""
+    return profiles.late_rows_after_load(facts(spark, folder), audit_log(spark, folder), BATCH_START, BATCH_DAYS)
+
+
 def audit_run_summary(spark: SparkSession, folder: str) -> DataFrame:
     return checks.audit_run_summary(audit_log(spark, folder))
