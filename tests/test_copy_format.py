@@ -141,3 +141,31 @@ def test_export_quotes_only_where_needed(spark):
         "7": "7,  padded  ,\\N,\\N",
         "8": '8,"\\.",\\N,\\N',
     }
+
+
+def test_random_text_round_trips(spark):
+    import random
+
+    from ledgerloom.schema import TARGET_SCHEMA
+
+    rng = random.Random(7)
+    alphabet = ['a', 'Z', ' ', ',', '"', '""', '\n', '\r', '|', '\\', 'N', '\\N', '\\.', 'é', 'ß', '中', '\t', "'"]
+    text_cols = [f.name for f in TARGET_SCHEMA.fields if f.dataType.typeName() == "string" and f.name != "party_id"]
+    names = TARGET_SCHEMA.fieldNames()
+    rows = []
+    for i in range(400):
+        row = {"party_id": f"k{i}"}
+        for c in rng.sample(text_cols, 6):
+            row[c] = rng.choice([None, ""]) if rng.random() < 0.2 else "".join(rng.choice(alphabet) for _ in range(rng.randint(1, 12)))
+        row["total_usd_amount"] = Decimal(rng.randint(-10**9, 10**9)) / 100
+        row["counter_party_cnt"] = rng.randint(-(2**63), 2**63 - 1)
+        row["spgid_match_confidence_score"] = rng.choice([None, rng.random(), rng.uniform(-1e300, 1e300), 1e-9])
+        row["last_tnx_date"] = rng.choice([None, dt.date(1, 1, 1), dt.date(9999, 12, 31), dt.date(2024, 2, 29)])
+        rows.append(tuple(row.get(c) for c in names))
+    target = spark.createDataFrame(rows, TARGET_SCHEMA)
+    lines = copy_csv_lines(target).select(
+        F.lit(1).cast("bigint").alias("load_id"), F.monotonically_increasing_id().alias("line_no"), "line"
+    )
+    assert C.copy_line_rejects(lines).count() == 0
+    back = C.parse_copy_lines(lines).drop("load_id", "line_no")
+    assert back.exceptAll(target).count() == 0 and target.exceptAll(back).count() == 0
