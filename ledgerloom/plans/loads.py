@@ -120,6 +120,16 @@ def full_refresh(
     return run_audited(wh, job_name, build)
 
 
+def stage_incoming(wh: Warehouse, incoming: DataFrame, name: str = "merchant_incoming") -> DataFrame:
+    """Write incoming rows as a staging table and read them back.
+
+    Key checks and the load then read the staged rows instead of computing
+    the incoming rollup twice from the transactions.
+    """
+    wh.publish(name, incoming)
+    return wh.read(name)
+
+
 def strict_replace(
     wh: Warehouse, start_date=None, end_date=None, load_date=None,
     job_name: str = "card_merchants_replace",
@@ -130,7 +140,7 @@ def strict_replace(
     stamp = _default_load_date(load_date)
 
     def build(current: DataFrame) -> DataFrame:
-        incoming = R.merchant_rollup(wh.read(FACTS_TABLE), start, end, stamp)
+        incoming = stage_incoming(wh, R.merchant_rollup(wh.read(FACTS_TABLE), start, end, stamp))
         return M.replace_by_key(current, incoming, on_duplicate="fail")
 
     return run_audited(wh, job_name, build)
@@ -146,7 +156,7 @@ def append_load(
     stamp = _default_load_date(load_date)
 
     def build(current: DataFrame) -> DataFrame:
-        incoming = R.merchant_rollup(wh.read(FACTS_TABLE), start, end, stamp)
+        incoming = stage_incoming(wh, R.merchant_rollup(wh.read(FACTS_TABLE), start, end, stamp))
         return M.bulk_append(current, incoming)
 
     return run_audited(wh, job_name, build)
@@ -502,7 +512,7 @@ def query_copy_job(wh: Warehouse, settings: JobSettings, load_date=None) -> Load
             rows = run(s.start_date, s.end_date)
             if s.replace:
                 return M.replace_by_key(current, rows.select(current.columns), on_duplicate="pick")
-            return M.bulk_append(current, rows)
+            return M.bulk_append(current, stage_incoming(wh, rows))
 
         return run_audited(wh, s.job_name, build, target=s.target)
 
@@ -514,7 +524,7 @@ def query_copy_job(wh: Warehouse, settings: JobSettings, load_date=None) -> Load
             rows = run(lo, hi)
             if s.replace:
                 return M.replace_by_key(current, rows.select(current.columns), on_duplicate="pick")
-            return M.bulk_append(current, rows)
+            return M.bulk_append(current, stage_incoming(wh, rows))
 
         out = run_audited(wh, s.job_name, build, target=s.target, windows=[(lo, hi)])
         records += out.audit
