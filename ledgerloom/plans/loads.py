@@ -29,7 +29,7 @@ from ledgerloom.operators import merge as M
 from ledgerloom.operators import rollup as R
 from ledgerloom.plans.audit import AUDIT_TABLE, AuditRecord, audit_frame, now
 from ledgerloom.plans.warehouse import Warehouse
-from ledgerloom.schema import KEY, POSTED, TARGET_COLUMNS
+from ledgerloom.schema import KEY, POSTED
 
 FACTS_TABLE = "card_txn"
 TARGET_TABLE = "merchant_target"
@@ -380,24 +380,6 @@ def windowed_load_resume(
     return wh.spark.createDataFrame(rows, "window_start date, window_end date, action string")
 
 
-__all__ = [
-    "FACTS_TABLE",
-    "TARGET_TABLE",
-    "TARGET_COLUMNS",
-    "LoadOutcome",
-    "append_load",
-    "done_windows",
-    "full_refresh",
-    "incremental_merge",
-    "insert_new",
-    "run_audited",
-    "staged_merge",
-    "strict_replace",
-    "windowed_load",
-    "windowed_load_resume",
-]
-
-
 COPY_LINES_TABLE = "copy_lines"
 REJECTS_TABLE = "copy_rejects"
 PARSED_TABLE = "copy_lines_parsed"
