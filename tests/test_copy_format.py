@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerloom.schema import COPY_LINES_SCHEMA, TARGET_SCHEMA
 from ledgerloom.sinks.csv_export import copy_csv_lines
 from ledgerloom.sources import copy_format as C
-from tests import copy_reference as ref
+from tests import copy_plain as plain
 
 
 def _lines(spark, folder):
@@ -21,8 +21,8 @@ def test_accepted_lines_match_plain_python(spark, data_root, which):
     folder = f"{data_root}/{which}"
     rows = [tuple(r) for r in _lines(spark, folder).collect()]
     want = {}
-    for load_id, line_no, line in ref.in_scope(rows):
-        reason, typed = ref.parse(line)
+    for load_id, line_no, line in plain.in_scope(rows):
+        reason, typed = plain.parse(line)
         if reason is None:
             want[(load_id, line_no)] = typed
     got = {
@@ -39,8 +39,8 @@ def test_rejects_match_plain_python(spark, data_root, which):
     folder = f"{data_root}/{which}"
     rows = [tuple(r) for r in _lines(spark, folder).collect()]
     want = set()
-    for load_id, line_no, line in ref.in_scope(rows):
-        reason, _ = ref.parse(line)
+    for load_id, line_no, line in plain.in_scope(rows):
+        reason, _ = plain.parse(line)
         if reason is not None:
             want.add((load_id, line_no, line, reason))
     got = {tuple(r) for r in C.copy_line_rejects(_lines(spark, folder)).collect()}
@@ -58,7 +58,7 @@ def test_hand_made_lines(spark):
         return ",".join(vals)
 
     rows = [
-        (1, 1, ref.HEADER),
+        (1, 1, plain.HEADER),
         (1, 2, ""),
         (1, 3, line(merchant_nm='"a,b ""q"" \\N"')),
         (1, 4, line(merchant_nm='"\\N"')),
