@@ -79,16 +79,32 @@ class Warehouse:
     def count(self, name: str) -> int:
         return self.read(name).count() if self.exists(name) else 0
 
-    def new_location(self, name: str) -> str:
+    def new_location(self, name: str, tag: str | None = None) -> str:
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
-        return f"{self.root}/{name}/v{stamp}_{uuid.uuid4().hex[:8]}"
+        suffix = f"_{tag}" if tag else ""
+        return f"{self.root}/{name}/v{stamp}_{uuid.uuid4().hex[:8]}{suffix}"
 
-    def publish(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> int:
+    def location(self, name: str) -> str | None:
+        """The folder the catalog table ``name`` currently points at, if it exists."""
+        if name in self._partitioned:
+            return self._partitioned[name]
+        if not self.exists(name):
+            return None
+        for row in self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").collect():
+            if row[0] == "Location":
+                return row[1]
+        return None
+
+    def publish(
+        self, name: str, df: DataFrame, partition_by: list[str] | None = None, tag: str | None = None
+    ) -> int:
         """Write ``df`` as the next version of ``name`` and switch to it in one step.
 
-        Returns the number of rows written, counted while writing.
+        ``tag`` is appended to the version's folder name, so that facts about
+        the version (such as the last micro-batch it includes) switch together
+        with it. Returns the number of rows written, counted while writing.
         """
-        path = self.new_location(name)
+        path = self.new_location(name, tag)
         seen = Observation(f"rows_{uuid.uuid4().hex[:8]}")
         writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
         if partition_by:
