@@ -13,7 +13,6 @@ import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -120,13 +119,15 @@ def full_refresh(
     return run_audited(wh, job_name, build)
 
 
-def stage_incoming(wh: Warehouse, incoming: DataFrame, name: str = "merchant_incoming") -> DataFrame:
-    """Write incoming rows as a staging table and read them back.
+def materialize(wh: Warehouse, rows: DataFrame, name: str = "merchant_incoming") -> DataFrame:
+    """Write rows as a warehouse table and read them back.
 
-    Key checks and the load then read the staged rows instead of computing
-    the incoming rollup twice from the transactions.
+    Steps that read the rows more than once (key checks and the load, or two
+    branches of one plan) then read the stored rows instead of recomputing
+    them from the transactions, and the written table cuts the lineage, so a
+    lost executor costs a re-read, not a recomputation.
     """
-    wh.publish(name, incoming)
+    wh.publish(name, rows)
     return wh.read(name)
 
 
@@ -140,7 +141,7 @@ def strict_replace(
     stamp = _default_load_date(load_date)
 
     def build(current: DataFrame) -> DataFrame:
-        incoming = stage_incoming(wh, R.merchant_rollup(wh.read(FACTS_TABLE), start, end, stamp))
+        incoming = materialize(wh, R.merchant_rollup(wh.read(FACTS_TABLE), start, end, stamp))
         return M.replace_by_key(current, incoming, on_duplicate="fail")
 
     return run_audited(wh, job_name, build)
@@ -156,7 +157,7 @@ def append_load(
     stamp = _default_load_date(load_date)
 
     def build(current: DataFrame) -> DataFrame:
-        incoming = stage_incoming(wh, R.merchant_rollup(wh.read(FACTS_TABLE), start, end, stamp))
+        incoming = materialize(wh, R.merchant_rollup(wh.read(FACTS_TABLE), start, end, stamp))
         return M.bulk_append(current, incoming)
 
     return run_audited(wh, job_name, build)
@@ -246,22 +247,23 @@ def windowed_load(
     span = plan_span(window_plan(start, end, window_days, max_batches, clamp_end))
 
     # Merchant-by-window figures feed both the new target and the per-window
-    # audit counts; keep them for the length of the job.
-    per_window = R.window_batch_rollup(
-        _window_union(wh.read(FACTS_TABLE), windows),
-        span[0], end, window_days, max_batches, clamp_end,
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    # audit counts; they are written once as a table and read back by both.
+    per_window = materialize(
+        wh,
+        R.window_batch_rollup(
+            _window_union(wh.read(FACTS_TABLE), windows),
+            span[0], end, window_days, max_batches, clamp_end,
+        ),
+        name="merchant_windows",
+    )
 
     def build(current: DataFrame) -> DataFrame:
         return M.replace_by_key(current, last_window_rows(per_window, stamp), on_duplicate="unique")
 
-    try:
-        return run_audited(
-            wh, job_name, build, windows=windows,
-            window_counts=lambda current: _cumulative_sizes(current, per_window, windows),
-        )
-    finally:
-        per_window.unpersist()
+    return run_audited(
+        wh, job_name, build, windows=windows,
+        window_counts=lambda current: _cumulative_sizes(current, per_window, windows),
+    )
 
 
 def _window_union(facts: DataFrame, windows: list[tuple[dt.date, dt.date]]) -> DataFrame:
@@ -327,7 +329,10 @@ def incremental_merge(
     stamp = _default_load_date(load_date)
 
     def build(current: DataFrame) -> DataFrame:
-        return M.incremental_merge(current, wh.read(FACTS_TABLE), stamp)
+        # The account-grain aggregate feeds the metrics and the key parts of
+        # new merchants; it is written once and read back by both.
+        grain = materialize(wh, M.merge_grain(current, wh.read(FACTS_TABLE)), name="merchant_grain")
+        return M.apply_merge_grain(current, grain, stamp)
 
     return run_audited(wh, job_name, build)
 
@@ -494,7 +499,7 @@ def query_copy_job(wh: Warehouse, settings: JobSettings, load_date=None) -> Load
             rows = run(s.start_date, s.end_date)
             if s.replace:
                 return M.replace_by_key(current, rows.select(current.columns), on_duplicate="pick")
-            return M.bulk_append(current, stage_incoming(wh, rows))
+            return M.bulk_append(current, materialize(wh, rows))
 
         return run_audited(wh, s.job_name, build, target=s.target)
 
@@ -506,7 +511,7 @@ def query_copy_job(wh: Warehouse, settings: JobSettings, load_date=None) -> Load
             rows = run(lo, hi)
             if s.replace:
                 return M.replace_by_key(current, rows.select(current.columns), on_duplicate="pick")
-            return M.bulk_append(current, stage_incoming(wh, rows))
+            return M.bulk_append(current, materialize(wh, rows))
 
         out = run_audited(wh, s.job_name, build, target=s.target, windows=[(lo, hi)])
         records += out.audit
