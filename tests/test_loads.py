@@ -233,3 +233,39 @@ def test_restaging_one_window_replaces_only_its_partition(spark, sf001):
     )
     assert Counter({k: v for k, v in after.items() if k[0] == window}) == Counter(map(tuple, only_new.collect()))
     assert after != snapshot
+
+
+def test_prekeyed_rollup_on_the_keyed_copy_equals_the_flagship(spark, odd_dir):
+    from ledgerloom.sinks.tables import with_party_key
+
+    facts = spark.read.parquet(f"{odd_dir}/card_txn.parquet")
+    keyed = with_party_key(facts)
+    a = R.merchant_rollup_prekeyed(keyed, load_date="2026-01-01")
+    b = R.merchant_rollup(facts, load_date="2026-01-01")
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_fused_incremental_merge_equals_its_four_steps(spark, sf001):
+    from ledgerloom.functions.keys import party_key
+    from ledgerloom.functions.validity import is_valid_merchant
+    from ledgerloom.schema import KEY_PARTS
+
+    facts = spark.read.parquet(f"{sf001}/card_txn.parquet")
+    target = spark.read.parquet(f"{sf001}/merchant_target.parquet")
+    fused = M.incremental_merge(target, facts, "2026-01-01")
+
+    valid = facts.where(is_valid_merchant())
+    new_keys = (
+        M.skip_loaded_dates(valid, target)
+        .select(party_key().alias("party_id"))
+        .distinct()
+        .join(target.select("party_id"), on="party_id", how="left_anti")
+    )
+    tuples = M.pick_one_per_key(
+        valid.groupBy(party_key().alias("party_id"), *KEY_PARTS).agg(F.count(F.lit(1)).alias("total_tnx_count"))
+    ).select("party_id", *KEY_PARTS)
+    inserted = R.conform_to_target(new_keys.join(tuples, on="party_id"), D(2026, 1, 1))
+    step1 = target.unionByName(inserted)
+    step2 = M.refresh_metrics(step1, facts)
+    step3 = M.fill_first_seen(step2, facts)
+    assert fused.exceptAll(step3).count() == 0 and step3.exceptAll(fused).count() == 0
