@@ -196,3 +196,40 @@ def audit_run_summary(audit: DataFrame) -> DataFrame:
             F.sum(F.when(ok, F.col("record_count_diff"))).cast("bigint").alias("rows_added"),
         )
     )
+
+
+def window_load_history(
+    audit: DataFrame, windows: list, job_name: str = "card_merchants_windowed"
+) -> DataFrame:
+    """Per planned window, how often the batched job loaded it and with what outcome.
+
+    Log rows equal in all columns count once; status is compared trimmed and
+    ignoring case. ``state`` is ``loaded`` when some run succeeded, else
+    ``failed`` when some run failed, else ``running`` when a run never ended,
+    else ``never``. The planned windows come from the calendar (at most one
+    per day of the range), so they are a small table.
+    """
+    spark = audit.sparkSession
+    plan = spark.createDataFrame(windows, "window_start date, window_end date")
+    status = F.upper(F.trim(F.col("run_status")))
+    runs = (
+        audit.where(F.col("job_name") == F.lit(job_name))
+        .distinct()
+        .groupBy("window_start", "window_end")
+        .agg(
+            F.count_if(status == F.lit("SUCCESS")).alias("success_runs"),
+            F.count_if(status == F.lit("FAILED")).alias("failed_runs"),
+            F.count_if(status == F.lit("RUNNING")).alias("running_runs"),
+            F.max(F.when(status == F.lit("SUCCESS"), F.col("final_ts"))).alias("last_success_ts"),
+        )
+    )
+    joined = plan.join(runs, on=["window_start", "window_end"], how="left")
+    counts = [F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("success_runs", "failed_runs", "running_runs")]
+    out = joined.select("window_start", "window_end", *counts, "last_success_ts")
+    return out.withColumn(
+        "state",
+        F.when(F.col("success_runs") > 0, F.lit("loaded"))
+        .when(F.col("failed_runs") > 0, F.lit("failed"))
+        .when(F.col("running_runs") > 0, F.lit("running"))
+        .otherwise(F.lit("never")),
+    )

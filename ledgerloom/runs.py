@@ -324,5 +324,13 @@ def late_rows_after_load(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.late_rows_after_load(facts(spark, folder), audit_log(spark, folder), BATCH_START, BATCH_DAYS)
 
 
+def window_load_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Load history of each planned weekly window of the batched job."""
+    from ledgerloom.functions.dates import window_plan
+
+    plan = window_plan(BATCH_START, BATCH_END, BATCH_DAYS)
+    return checks.window_load_history(audit_log(spark, folder), plan)
+
+
 def audit_run_summary(spark: SparkSession, folder: str) -> DataFrame:
     return checks.audit_run_summary(audit_log(spark, folder))
