@@ -117,6 +117,7 @@ def approx_counterparties(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merchant_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Full-range rollup upserted into the target by key, replacing whole rows."""
     wh = sandbox(spark, folder)
     L.full_refresh(wh, load_date=RUN_DATE)
     return _target_after(wh)
@@ -143,12 +144,14 @@ def bulk_append(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def insert_new_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Full-range rollup rows added only where the target lacks their key."""
     wh = sandbox(spark, folder)
     L.insert_new(wh, load_date=RUN_DATE)
     return _target_after(wh)
 
 
 def merchant_windowed_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly windows loaded in date order; each key keeps its latest window."""
     wh = sandbox(spark, folder)
     L.windowed_load(wh, BATCH_START, BATCH_END, BATCH_DAYS, 0, RUN_DATE)
     return _target_after(wh)
@@ -162,12 +165,14 @@ def merchant_windowed_load_legacy(spark: SparkSession, folder: str) -> DataFrame
 
 
 def merchant_staged_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly partials staged by window, merged into exact totals and upserted once."""
     wh = sandbox(spark, folder)
     L.staged_merge(wh, BATCH_START, BATCH_END, BATCH_DAYS, 0, RUN_DATE)
     return _target_after(wh)
 
 
 def merchant_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """New load dates merged in: new merchants inserted, metrics refreshed, enrichment kept."""
     wh = sandbox(spark, folder)
     L.incremental_merge(wh, RUN_DATE)
     return _target_after(wh)
@@ -180,6 +185,7 @@ def windowed_load_resume(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def copy_load_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """COPY load files parsed, bad lines quarantined, last line per key applied."""
     wh = sandbox(spark, folder)
     L.copy_load_ingest(wh)
     return _target_after(wh)
@@ -193,14 +199,17 @@ def query_copy_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Target rows with their four metrics recomputed over all valid transactions."""
     return M.refresh_metrics(target(spark, folder), facts(spark, folder))
 
 
 def fill_first_seen(spark: SparkSession, folder: str) -> DataFrame:
+    """Target rows with missing first-seen dates filled from the transactions."""
     return M.fill_first_seen(target(spark, folder), facts(spark, folder))
 
 
 def skip_loaded_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions whose load date the target has not seen yet (SQL NOT IN)."""
     return M.skip_loaded_dates(facts(spark, folder), target(spark, folder))
 
 
@@ -208,14 +217,17 @@ def skip_loaded_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def copy_line_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted COPY lines typed as target rows, with their positions."""
     return C.parse_copy_lines(copy_lines(spark, folder))
 
 
 def copy_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """COPY lines that cannot load, with the first reason each fails."""
     return C.copy_line_rejects(copy_lines(spark, folder))
 
 
 def resent_load_report(spark: SparkSession, folder: str) -> DataFrame:
+    """COPY loads that repeat an earlier load line for line."""
     return C.resent_load_report(copy_lines(spark, folder))
 
 
@@ -228,16 +240,19 @@ def csv_bulk_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sandbox_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Sandbox copies of the transactions and a frozen and a working target."""
     wh = Warehouse.create(spark)
     return tables.sandbox_snapshot(wh, facts(spark, folder), target(spark, folder))
 
 
 def backfill_party_id(spark: SparkSession, folder: str) -> DataFrame:
+    """The transactions with the merchant key stored on every row, as a new table."""
     wh = Warehouse.create(spark)
     return tables.backfill_party_id(wh, facts(spark, folder))
 
 
 def read_optimized_layout(spark: SparkSession, folder: str) -> DataFrame:
+    """The transactions rewritten by posting month, sorted by merchant key."""
     wh = Warehouse.create(spark)
     return tables.write_month_layout(wh, facts(spark, folder))
 
@@ -246,22 +261,27 @@ def read_optimized_layout(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def partition_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    """Earliest and latest posting date of valid transactions."""
     return profiles.partition_bounds(facts(spark, folder))
 
 
 def monthly_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid transactions per posting month, in month order."""
     return profiles.monthly_histogram(facts(spark, folder))
 
 
 def balanced_read_slices(spark: SparkSession, folder: str) -> DataFrame:
+    """64 posting-date slices with about equal valid volume."""
     return profiles.balanced_read_slices(facts(spark, folder), 64)
 
 
 def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per number of days between posting and loading."""
     return profiles.late_arrival_profile(facts(spark, folder))
 
 
 def duplicate_txn_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions that arrived more than once, with their copies."""
     return profiles.duplicate_txn_report(facts(spark, folder))
 
 
@@ -273,34 +293,42 @@ def invalid_txn_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merchant_volume_top_k(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten busiest merchant keys and their share of volume."""
     return profiles.merchant_volume_top_k(facts(spark, folder), k=10)
 
 
 def merchant_nbr_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Merchant numbers seen under several spellings of the key."""
     return profiles.merchant_nbr_variants(facts(spark, folder))
 
 
 def legacy_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Separator-less keys that merge several current keys."""
     return profiles.legacy_key_collisions(facts(spark, folder))
 
 
 def key_collision_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Key texts produced by more than one merchant tuple."""
     return profiles.key_collision_report(facts(spark, folder))
 
 
 def pending_load_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Load dates of valid transactions the target has not seen, with volume."""
     return profiles.pending_load_dates(facts(spark, folder), target(spark, folder))
 
 
 def post_load_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Target totals against totals expected from the transactions."""
     return checks.post_load_validation(target(spark, folder), facts(spark, folder))
 
 
 def target_key_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of NULL, repeated and inconsistent keys in the target."""
     return checks.target_key_validation(target(spark, folder))
 
 
 def merchant_metric_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Merchants whose stored metrics differ from a recomputation."""
     return checks.merchant_metric_drift(target(spark, folder), facts(spark, folder))
 
 
@@ -312,10 +340,12 @@ def target_change_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enrichment_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Filled values per enrichment column of the target."""
     return checks.enrichment_coverage(target(spark, folder))
 
 
 def dormant_merchants(spark: SparkSession, folder: str) -> DataFrame:
+    """Target merchants without valid transactions in the full range."""
     return checks.dormant_merchants(target(spark, folder), facts(spark, folder))
 
 
@@ -333,4 +363,5 @@ def window_load_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def audit_run_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs, outcomes and last success per load job in the audit log."""
     return checks.audit_run_summary(audit_log(spark, folder))
