@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.dates import in_window, parse_date
 from ledgerloom.functions.keys import party_key
 from ledgerloom.functions.validity import is_valid_merchant
-from ledgerloom.operators.merge import _facts_measures
+from ledgerloom.operators.rollup import facts_by_key
 from ledgerloom.schema import AMOUNT, ENRICHMENT_COLUMNS, KEY, LOAD_DATE, METRICS, POSTED
 
 
@@ -114,7 +114,7 @@ def target_key_validation(target: DataFrame) -> DataFrame:
 
 def merchant_metric_drift(target: DataFrame, facts: DataFrame) -> DataFrame:
     """Target merchants whose stored metrics differ from a recomputation."""
-    fresh = _facts_measures(facts).select(KEY, *[F.col(m).alias(f"new_{m}") for m in METRICS])
+    fresh = facts_by_key(facts).select(KEY, *[F.col(m).alias(f"new_{m}") for m in METRICS])
     old = target.select(KEY, *[F.col(m).alias(f"old_{m}") for m in METRICS])
     both = old.join(fresh, on=KEY, how="inner")
     differs = reduce(

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.dates import parse_date
 from ledgerloom.functions.keys import party_key
 from ledgerloom.functions.validity import is_valid_merchant
-from ledgerloom.operators.rollup import conform_to_target, measures
+from ledgerloom.operators.rollup import conform_to_target, facts_by_key
 from ledgerloom.schema import ACCOUNT, AMOUNT, KEY, KEY_PARTS, LOAD_DATE, METRICS, POSTED
 
 
@@ -155,19 +155,13 @@ def skip_loaded_dates(facts: DataFrame, target: DataFrame, col: str = LOAD_DATE)
     return marked.where(not_yet_loaded(marked, target, col)).select(facts.columns)
 
 
-def _facts_measures(facts: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
-    """Per key text, measures over all valid facts (any posting date)."""
-    keyed = facts.where(is_valid_merchant()).withColumn(KEY, party_key())
-    return keyed.groupBy(KEY).agg(*measures(), *extra)
-
-
 def refresh_metrics(target: DataFrame, facts: DataFrame) -> DataFrame:
     """Overwrite the four metrics of target rows that have facts.
 
     Metrics are recomputed over all valid facts of the key text; a NULL sum
     overwrites the stored one. Rows without facts and all other columns stay.
     """
-    fresh = _facts_measures(facts).select(
+    fresh = facts_by_key(facts).select(
         KEY, *[F.col(m).alias(f"_new_{m}") for m in METRICS], F.lit(True).alias("_hit")
     )
     joined = target.join(fresh, on=KEY, how="left")
