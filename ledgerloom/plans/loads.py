@@ -22,6 +22,7 @@ from ledgerloom.functions.dates import (
     in_window,
     parse_date,
     plan_span,
+    window_index,
     window_plan,
 )
 from ledgerloom.operators import merge as M
@@ -251,7 +252,7 @@ def windowed_load(
     per_window = materialize(
         wh,
         R.window_batch_rollup(
-            _window_union(wh.read(FACTS_TABLE), windows),
+            _window_union(wh.read(FACTS_TABLE), windows, start, window_days),
             span[0], end, window_days, max_batches, clamp_end,
         ),
         name="merchant_windows",
@@ -266,11 +267,19 @@ def windowed_load(
     )
 
 
-def _window_union(facts: DataFrame, windows: list[tuple[dt.date, dt.date]]) -> DataFrame:
-    """Facts posted in any of the windows, as few date ranges as possible.
+MAX_RANGE_TERMS = 64
+
+
+def _window_union(
+    facts: DataFrame, windows: list[tuple[dt.date, dt.date]], start: dt.date, window_days: int
+) -> DataFrame:
+    """Facts posted in any of the planned windows, as few date ranges as possible.
 
     Adjacent windows are merged into one range, so the filter stays small and
-    is pushed down to the scan.
+    is pushed down to the scan. When the windows leave many gaps, the scan is
+    limited to their overall span and rows are matched to the wanted windows
+    by window number, an equi-join with a broadcast table that has at most
+    one row per day of the span.
     """
     ranges: list[list[dt.date]] = []
     for lo, hi in windows:
@@ -278,6 +287,15 @@ def _window_union(facts: DataFrame, windows: list[tuple[dt.date, dt.date]]) -> D
             ranges[-1][1] = hi
         else:
             ranges.append([lo, hi])
+    if len(ranges) > MAX_RANGE_TERMS:
+        w = max(int(window_days), 1)
+        wanted = facts.sparkSession.createDataFrame(
+            [((lo - start).days // w,) for lo, _ in windows], "_window int"
+        )
+        in_span = facts.where(in_window(POSTED, ranges[0][0], ranges[-1][1])).withColumn(
+            "_window", window_index(POSTED, start, w)
+        )
+        return in_span.join(F.broadcast(wanted), on="_window", how="left_semi").drop("_window")
     cond = None
     for lo, hi in ranges:
         c = in_window(POSTED, lo, hi)

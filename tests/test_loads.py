@@ -269,3 +269,22 @@ def test_fused_incremental_merge_equals_its_four_steps(spark, sf001):
     step2 = M.refresh_metrics(step1, facts)
     step3 = M.fill_first_seen(step2, facts)
     assert fused.exceptAll(step3).count() == 0 and step3.exceptAll(fused).count() == 0
+
+
+def test_resume_with_many_gaps_reads_only_the_wanted_windows(spark, sf001):
+    facts = spark.read.parquet(f"{sf001}/card_txn.parquet")
+    wh = _warehouse(spark, facts, target_df(spark, []))
+    plan = L.window_plan(D(2024, 1, 1), D(2025, 1, 1), 2)
+    todo = plan[::2]
+    assert len(todo) > L.MAX_RANGE_TERMS
+    L.windowed_load(wh, "2024-01-01", "2025-01-01", 2, 0, "2026-01-01", only_windows=todo)
+    got = wh.read(L.TARGET_TABLE)
+    wanted = None
+    for lo, hi in todo:
+        part = facts.where((F.col("transaction_posted_dt") >= F.lit(lo)) & (F.col("transaction_posted_dt") < F.lit(hi)))
+        wanted = part if wanted is None else wanted.unionByName(part)
+    per_window = R.window_batch_rollup(wanted, "2024-01-01", "2025-01-01", 2)
+    expected = L.last_window_rows(per_window, D(2026, 1, 1))
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    plan_text = L._window_union(facts, todo, D(2024, 1, 1), 2)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastNestedLoopJoin" not in plan_text and "CartesianProduct" not in plan_text
