@@ -5,8 +5,6 @@ All are aggregates with map-side combining; none collects rows to the driver.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -194,7 +192,7 @@ def pending_load_dates(facts: DataFrame, target: DataFrame) -> DataFrame:
 def late_rows_after_load(
     facts: DataFrame,
     audit: DataFrame,
-    anchor=None,
+    anchor,
     window_days: int = 7,
     job_name: str = "card_merchants_windowed",
 ) -> DataFrame:
@@ -208,7 +206,7 @@ def late_rows_after_load(
     first counted per (window, load date), so only that small table meets
     the window summary in the join.
     """
-    start = parse_date(anchor, dt.date(2024, 1, 1))
+    start = parse_date(anchor)
     w = max(int(window_days), 1)
     ok = audit.where(
         (F.col("job_name") == F.lit(job_name)) & (F.upper(F.trim(F.col("run_status"))) == F.lit("SUCCESS"))
