@@ -197,20 +197,25 @@ def last_window_rows(per_window: DataFrame, load_date: dt.date) -> DataFrame:
 def _cumulative_sizes(
     current: DataFrame, per_window: DataFrame, windows: list[tuple[dt.date, dt.date]]
 ) -> list[int]:
-    """Target size after each window: old keys plus keys first seen so far."""
-    first_seen = (
-        per_window.select(KEY, "batch_start")
-        .join(current.select(KEY), on=KEY, how="left_anti")
-        .groupBy(KEY)
-        .agg(F.min("batch_start").alias("batch_start"))
+    """Target size after each window, as loading the windows in order would leave it.
+
+    When a key first appears in window ``i``, its target rows (none, one, or
+    several if the target repeats the key) become one row. The change per
+    window is summed over keys by their first window and collected: one row
+    per window at most.
+    """
+    first_seen = per_window.groupBy(KEY).agg(F.min("batch_start").alias("batch_start"))
+    held = current.groupBy(KEY).agg(F.count(F.lit(1)).alias("_held"))
+    change = (
+        first_seen.join(held, on=KEY, how="left")
         .groupBy("batch_start")
-        .count()
+        .agg(F.sum(F.lit(1) - F.coalesce(F.col("_held"), F.lit(0))).alias("_change"))
     )
-    added = {r["batch_start"]: r["count"] for r in first_seen.collect()}
-    base = current.count()
-    sizes, total = [], base
+    by_window = {r["batch_start"]: r["_change"] for r in change.collect()}
+    total = current.count()
+    sizes = []
     for lo, _ in windows:
-        total += added.get(lo, 0)
+        total += int(by_window.get(lo, 0))
         sizes.append(total)
     return sizes
 

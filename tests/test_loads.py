@@ -288,3 +288,14 @@ def test_resume_with_many_gaps_reads_only_the_wanted_windows(spark, sf001):
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
     plan_text = L._window_union(facts, todo, D(2024, 1, 1), 2)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastNestedLoopJoin" not in plan_text and "CartesianProduct" not in plan_text
+
+
+def test_window_audit_sizes_end_at_the_published_size_with_repeated_target_keys(spark):
+    p = parts()
+    key = "|".join(x for x in p if x is not None)
+    facts = facts_df(spark, [txn(parts=p, posted=D(2024, 1, 2)), txn(parts=parts(merchant_nbr="100000000000002"), posted=D(2024, 1, 9))])
+    target = target_df(spark, [{"party_id": key}, {"party_id": key}, {"party_id": "other"}])
+    wh = _warehouse(spark, facts, target)
+    out = L.windowed_load(wh, "2024-01-01", "2024-01-15", 7, 0, "2026-01-01")
+    assert [a.final_record_count for a in out.audit] == [2, 3]
+    assert out.rows_after == 3 == wh.read(L.TARGET_TABLE).count()
