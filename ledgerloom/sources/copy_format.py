@@ -7,10 +7,10 @@ one quote and a quoted field may hold commas and line breaks. An unquoted
 is the empty string. Empty lines and header lines are skipped, and a line
 ``\\.`` ends its load.
 
-Everything here is built from Spark's own string and regex functions, so
-parsing runs inside whole-stage code generation on the executors. The regexes
-use possessive quantifiers, which keeps matching linear even for malformed
-lines.
+Everything here is built from Spark's own string, regex and array
+functions, so parsing runs as JVM expressions on the executors with no
+Python. The regexes use possessive quantifiers, which keeps matching linear
+even for malformed lines.
 """
 
 from __future__ import annotations
@@ -67,8 +67,10 @@ def field_value(raw: Column) -> Column:
 def in_scope_lines(lines: DataFrame) -> DataFrame:
     """Lines that count: not empty, not a header, and before their load's end marker.
 
-    End markers are found with an aggregate per load and joined back, so a
-    large load is never gathered into one task.
+    End markers are found with an aggregate per load (one row per load that
+    has a marker) and joined back on the load id. That side is small, so
+    adaptive execution broadcasts it when it measures it small enough, and
+    otherwise splits a very large load with its skew-join handling.
     """
     ends = (
         lines.where(F.col("line") == F.lit(END_MARKER))
