@@ -499,8 +499,9 @@ def query_copy_job(wh: Warehouse, settings: JobSettings, load_date=None) -> Load
     Settings are checked before anything is read. With ``replace`` the rows
     replace target rows by key (one survives per repeated key); without it
     they are appended and any key conflict refuses the load. With batching
-    the template runs once per window in date order, each window's rows
-    replacing earlier ones. The template sees the warehouse tables as views
+    the template runs once per window and the target is published once,
+    each key taking its rows from the latest window, as loading the windows
+    in date order would leave it. The template sees the warehouse tables as views
     under their plain names; ``CURRENT_DATE`` in it is pinned to ``load_date``
     when one is given.
     """
@@ -527,15 +528,38 @@ def query_copy_job(wh: Warehouse, settings: JobSettings, load_date=None) -> Load
         return run_audited(wh, s.job_name, build, target=s.target)
 
     windows = window_plan(s.start_date, s.end_date, s.window_days, s.max_batches)
-    before = wh.count(s.target)
-    records: list[AuditRecord] = []
+    if not windows:
+        n = wh.count(s.target)
+        return LoadOutcome(n, n)
+    # Arbitrary SQL cannot be rolled up across windows in one plan, so the
+    # template runs once per window; each window's rows are staged as their
+    # own partition (re-running a window replaces only it), and the target
+    # is published once from all staged windows, each key taking its rows
+    # from the latest window that has it.
+    stage = f"{wh.root}/{s.target}_query_stage"
     for lo, hi in windows:
-        def build(current: DataFrame, lo=lo, hi=hi) -> DataFrame:
-            rows = run(lo, hi)
-            if s.replace:
-                return M.replace_by_key(current, rows.select(current.columns), on_duplicate="pick")
-            return M.bulk_append(current, materialize(wh, rows))
+        (
+            run(lo, hi)
+            .withColumn("batch_start", F.lit(lo))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_start")
+            .parquet(stage)
+        )
+    first, last = windows[0][0], windows[-1][0]
+    staged = wh.spark.read.parquet(stage).where(
+        (F.col("batch_start") >= F.lit(first)) & (F.col("batch_start") <= F.lit(last))
+    )
+
+    def build(current: DataFrame) -> DataFrame:
+        rows = staged.select(*current.columns, "batch_start")
+        latest = rows.groupBy(KEY).agg(F.max("batch_start").alias("_last"))
+        newest = rows.join(latest, on=KEY).where(F.col("batch_start") == F.col("_last")).select(current.columns)
+        if s.replace:
+            return M.replace_by_key(current, newest, on_duplicate="pick")
+        return M.bulk_append(current, materialize(wh, rows.select(current.columns)))
 
-        out = run_audited(wh, s.job_name, build, target=s.target, windows=[(lo, hi)])
-        records += out.audit
-    return LoadOutcome(before, wh.count(s.target), records)
+    return run_audited(
+        wh, s.job_name, build, target=s.target, windows=windows,
+        window_counts=lambda current: _cumulative_sizes(current, staged, windows),
+    )

@@ -299,3 +299,21 @@ def test_window_audit_sizes_end_at_the_published_size_with_repeated_target_keys(
     out = L.windowed_load(wh, "2024-01-01", "2024-01-15", 7, 0, "2026-01-01")
     assert [a.final_record_count for a in out.audit] == [2, 3]
     assert out.rows_after == 3 == wh.read(L.TARGET_TABLE).count()
+
+
+def test_batched_template_job_equals_the_windowed_load(spark, sf001):
+    from ledgerloom.sources.sql_template import merchant_rollup_template
+
+    facts = spark.read.parquet(f"{sf001}/card_txn.parquet")
+    target = spark.read.parquet(f"{sf001}/merchant_target.parquet")
+    a = _warehouse(spark, facts, target)
+    settings = L.JobSettings(
+        sql=merchant_rollup_template(), start_date="2025-01-01", end_date="2025-03-01",
+        batching="true", window_days="14",
+    )
+    out = L.query_copy_job(a, settings, load_date="2026-01-01")
+    b = _warehouse(spark, facts, target)
+    L.windowed_load(b, "2025-01-01", "2025-03-01", 14, 0, "2026-01-01")
+    _a, _b = a.read(L.TARGET_TABLE), b.read(L.TARGET_TABLE)
+    assert _a.exceptAll(_b).count() == 0 and _b.exceptAll(_a).count() == 0
+    assert len(out.audit) == 5 and out.audit[-1].final_record_count == _a.count()
