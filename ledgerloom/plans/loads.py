@@ -63,9 +63,10 @@ def run_audited(
     ``window_counts`` then gives the target size after each window.
     """
     started = now()
-    before = wh.count(target)
+    before: int | None = None
     records: list[AuditRecord] = []
     try:
+        before = wh.count(target)
         current = wh.read(target)
         new_target = build(current).select(current.columns)
         counts = window_counts(current) if (windows and window_counts) else None
