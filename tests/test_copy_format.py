@@ -169,3 +169,20 @@ def test_random_text_round_trips(spark):
     assert C.copy_line_rejects(lines).count() == 0
     back = C.parse_copy_lines(lines).drop("load_id", "line_no")
     assert back.exceptAll(target).count() == 0 and target.exceptAll(back).count() == 0
+
+
+def test_export_with_tab_delimiter_and_a_separate_escape(spark):
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("party_id", T.StringType()), T.StructField("t", T.StringType())])
+    rows = [("1", "a\tb"), ("2", 'say "hi"'), ("3", "back\\slash"), ("4", "plain"), ("5", None)]
+    got = dict(copy_csv_lines(spark.createDataFrame(rows, schema), delimiter="\t", escape="\\").collect())
+    assert got == {
+        "1": '1\t"a\tb"',
+        "2": '2\t"say \\"hi\\""',
+        "3": "3\tback\\slash",
+        "4": "4\tplain",
+        "5": "5\t\\N",
+    }
+    with pytest.raises(ValueError):
+        copy_csv_lines(spark.createDataFrame(rows, schema), delimiter=",,")
