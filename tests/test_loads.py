@@ -317,3 +317,25 @@ def test_batched_template_job_equals_the_windowed_load(spark, sf001):
     _a, _b = a.read(L.TARGET_TABLE), b.read(L.TARGET_TABLE)
     assert _a.exceptAll(_b).count() == 0 and _b.exceptAll(_a).count() == 0
     assert len(out.audit) == 5 and out.audit[-1].final_record_count == _a.count()
+
+
+def test_reconciliation_matches_only_for_the_loaded_window(spark):
+    from ledgerloom.operators.checks import post_load_validation
+
+    facts = facts_df(
+        spark,
+        [
+            txn(posted=D(2025, 1, 5), amount="10.00"),
+            txn(parts=parts(merchant_nbr="100000000000002"), posted=D(2025, 2, 5), amount="5.00"),
+            txn(posted=D(2025, 6, 5), amount="7.00"),
+            txn(posted=None, amount="1.00"),
+        ],
+    )
+    wh = _warehouse(spark, facts, target_df(spark, []))
+    L.full_refresh(wh, "2025-01-01", "2025-04-01", "2026-01-01")
+    loaded = wh.read(L.TARGET_TABLE)
+    (same,) = post_load_validation(loaded, facts, "2025-01-01", "2025-04-01").collect()
+    assert same["rows_match"] and same["usd_match"] and same["tnx_match"]
+    (whole,) = post_load_validation(loaded, facts).collect()
+    assert whole["rows_match"] and not whole["usd_match"] and not whole["tnx_match"]
+    assert whole["expected_total_tnx"] == 4 and str(whole["expected_total_usd"]) == "23.00"
