@@ -23,6 +23,8 @@ from ledgerloom.llm.storage import stored
 
 BLOCK_ROWS = 500
 BLOCK_BYTES = 4_000_000
+#: Buckets of up to SMALL rows are compared in packs of about PACK_ROWS rows, to spare calls.
+SMALL, PACK_ROWS = 20, 200
 
 #: Gets texts and the classes they are known to be in, returns positions (i, j) of linked texts.
 Linker = Callable[[list[str], np.ndarray], list[tuple[int, int]]]
@@ -85,16 +87,25 @@ def link_buckets(keys: DataFrame, texts: DataFrame, linker: Linker) -> DataFrame
         .agg(F.min("key").alias("key"), F.max("bytes").alias("bytes"))
         .select(
             "key",
+            "n",
             F.greatest(F.ceil(F.col("n") / BLOCK_ROWS), F.ceil(F.col("bytes") / BLOCK_BYTES)).alias("blocks"),
         )
     )
     members = stored(
         keys.join(buckets, "key").select(
-            "key", "id", "blocks", F.pmod(F.xxhash64("id", "key"), F.col("blocks")).alias("block")
+            "key", "id", "n", "blocks", F.pmod(F.xxhash64("id", "key"), F.col("blocks")).alias("block")
         ),
         "bucket-members",
     )
-    first = components(_links(members.withColumn("label", F.col("id")), texts, linker))
+    packs = members.count() // PACK_ROWS + 1
+    small = (F.col("n") <= SMALL) & (F.col("blocks") == 1)
+    packed = members.select(
+        F.when(small, F.pmod(F.xxhash64("key"), F.lit(packs))).otherwise(F.col("key")).alias("key"),
+        F.when(small, -1).otherwise(F.col("block")).alias("block"),
+        "id",
+        F.col("id").alias("label"),
+    ).distinct()
+    first = components(_links(packed, texts, linker))
     rest = _unsettled(members.where("blocks > 1"), first)
     if rest.isEmpty():
         return first

@@ -50,13 +50,10 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHA
     if min_chars <= 2 * edits:
         raise ValueError("lines must be longer than twice the number of edits")
     lines = lines_of(docs, min_chars)
-    keys = stored(
-        lines.select("id", "line").mapInArrow(lambda batches: _segment_keys(batches, edits), "key long, id long, size long"),
-        "line-segments",
-    )
-    # Lines that meet no other line under any segment are left out before anything is grouped.
-    met = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    keys = keys.join(met.select("key"), "key").distinct()
+    segments = "key long, id long, size long"
+    keys = lines.select("id", "line").mapInArrow(lambda batches: _segment_keys(batches, edits), segments)
+    # Lines that meet no other line under any segment go before anything is grouped.
+    keys = keys.repartition("key").sortWithinPartitions("key", "id").mapInArrow(_shared_keys, segments)
     wanted = stored(keys, "shared-segments")
     texts = lines.join(wanted.select("id").distinct(), "id").groupBy("id").agg(F.first("line").alias("text"))
     classes = link_buckets(wanted, texts, lambda rows, labels: lines_within(rows, labels, edits))
@@ -132,6 +129,28 @@ def _segment_keys(batches: Iterator[pa.RecordBatch], edits: int) -> Iterator[pa.
                 )
 
 
+def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows whose key another id has too, each once, from rows sorted by key and id.
+
+    The last row of each batch waits for the next one.
+    """
+    names = ["key", "id", "size"]
+    waiting, met = np.zeros((3, 0), dtype=np.int64), np.zeros(0, dtype=bool)
+    for batch in batches:
+        rows = np.concatenate([waiting, np.stack([np.asarray(batch[name]) for name in names])], axis=1)
+        new = np.ones(rows.shape[1], dtype=bool)
+        new[1:] = (rows[:2, 1:] != rows[:2, :-1]).any(axis=0)
+        rows = rows[:, new]
+        same = rows[0, 1:] == rows[0, :-1]
+        shared = np.zeros(rows.shape[1], dtype=bool)
+        shared[: len(met)] = met
+        shared[1:] |= same
+        shared[:-1] |= same
+        waiting, met = rows[:, -1:], shared[-1:]
+        yield pa.RecordBatch.from_arrays([pa.array(column) for column in rows[:, :-1][:, shared[:-1]]], names)
+    yield pa.RecordBatch.from_arrays([pa.array(column) for column in waiting[:, met]], names)
+
+
 def segment_places(length: np.ndarray, edits: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Where segments of a line ``less`` code points shorter can stand in lines of ``length``.
 

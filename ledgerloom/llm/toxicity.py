@@ -35,9 +35,15 @@ PRIOR_VOTE = 0.1
 _WORDS = re.compile(r"[^\W\d_]+")
 
 
-def terms_of(text: str | None) -> Counter:
-    """Words in lower case and the beginnings of longer words, with their counts."""
+def terms_of(text: str | None, heads: set[str] | None = None) -> Counter:
+    """Words in lower case and the beginnings of longer words, with their counts.
+
+    With ``heads`` only words that begin with one of these letters, which are
+    as many as the shortest stem has, or fewer for a shorter word.
+    """
     words = Counter(_WORDS.findall((text or "").lower()))
+    if heads is not None:
+        words = {word: n for word, n in words.items() if word[: STEMS[0]] in heads}
     found = Counter(words)
     for word, n in words.items():
         for size in STEMS:
@@ -147,10 +153,11 @@ def toxicity(docs: DataFrame, labels: DataFrame, may_learn: Column) -> DataFrame
     examples = stored(docs.join(F.broadcast(chosen), "doc_id"), "labelled-examples")
     terms = telling_terms(examples)
     place = {term: i for i, term in enumerate(terms)}
+    heads = {term[: STEMS[0]] for term in terms}
 
     def known_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [sorted((place[t], n) for t, n in terms_of(text).items() if t in place) for text in batch["text"]]
+            found = [sorted((place[t], n) for t, n in terms_of(text, heads).items() if t in place) for text in batch["text"]]
             yield pd.DataFrame(
                 {"doc_id": batch["doc_id"], "terms": [[t for t, _ in f] for f in found], "counts": [[n for _, n in f] for f in found]}
             )
