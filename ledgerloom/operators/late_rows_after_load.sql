@@ -8,12 +8,12 @@ WITH w AS (
   WHERE job_name = 'card_merchants_windowed' AND upper(trim(run_status)) = 'SUCCESS'
   GROUP BY window_start, window_end
   HAVING window_start IS NOT NULL
-     AND window_end = CAST(window_start + 7 AS DATE)
+     AND window_end > window_start AND window_end <= CAST(window_start + 7 AS DATE)
      AND datediff('day', DATE '2024-01-01', window_start) % 7 = 0
 ),
 f AS (
   SELECT CAST(DATE '2024-01-01' + CAST(floor(datediff('day', DATE '2024-01-01', transaction_posted_dt) / 7) * 7 AS INTEGER) AS DATE) AS window_start,
-    record_load_date, usd_amt
+    transaction_posted_dt, record_load_date, usd_amt
   FROM card_txn
   WHERE merchant_nbr IS NOT NULL AND merchant_nbr <> '000000000000000'
     AND merchant_sic_cde IS NOT NULL AND merchant_sic_cde <> '0000'
@@ -23,5 +23,5 @@ SELECT w.window_start, w.window_end, w.last_load_ts,
   count(f.window_start) AS posted_rows,
   count(*) FILTER (WHERE f.record_load_date > CAST(w.last_load_ts AS DATE)) AS late_rows,
   CAST(sum(f.usd_amt) FILTER (WHERE f.record_load_date > CAST(w.last_load_ts AS DATE)) AS DECIMAL(28,2)) AS late_usd
-FROM w LEFT JOIN f ON f.window_start = w.window_start
+FROM w LEFT JOIN f ON f.window_start = w.window_start AND f.transaction_posted_dt < w.window_end
 GROUP BY w.window_start, w.window_end, w.last_load_ts

@@ -150,9 +150,12 @@ def mark_loaded_dates(facts: DataFrame, target: DataFrame, col: str = LOAD_DATE)
 
 
 def skip_loaded_dates(facts: DataFrame, target: DataFrame, col: str = LOAD_DATE) -> DataFrame:
-    """Transactions whose load date has not been loaded into the target yet."""
+    """Transactions whose load date has not been loaded into the target yet.
+
+    Into an empty target every row goes, even without a load date.
+    """
     marked = mark_loaded_dates(facts, target, col)
-    return marked.where(not_yet_loaded(marked, target, col)).select(facts.columns)
+    return marked.where(not_yet_loaded(marked, target, col) | ~target.exists()).select(facts.columns)
 
 
 def refresh_metrics(target: DataFrame, facts: DataFrame) -> DataFrame:

@@ -201,9 +201,9 @@ def late_rows_after_load(
     A windowed load only sees the rows loaded before it ran; rows posted in
     its window but loaded on a later day are missing from the target until
     the window is loaded again. Windows are the ``window_days``-long windows
-    from ``anchor`` that the audit log records as successful for
+    from ``anchor``, or shorter where the load's end date cut them, that the audit log records as successful for
     ``job_name`` (status compared trimmed and ignoring case). Transactions are
-    first counted per (window, load date), so only that small table meets
+    first counted per (posting date, load date), so only that small table meets
     the window summary in the join.
     """
     start = parse_date(anchor)
@@ -213,18 +213,21 @@ def late_rows_after_load(
     )
     windows = ok.groupBy("window_start", "window_end").agg(F.max("final_ts").alias("last_load_ts")).where(
         F.col("window_start").isNotNull()
-        & (F.col("window_end") == F.date_add("window_start", w))
+        & (F.col("window_end") > F.col("window_start"))
+        & (F.col("window_end") <= F.date_add("window_start", w))
         & (F.pmod(F.datediff("window_start", F.lit(start)), F.lit(w)) == 0)
     )
     per_day = (
         facts.where(is_valid_merchant() & F.col(POSTED).isNotNull())
         .withColumn("window_start", F.date_add(F.lit(start), window_index(POSTED, start, w) * F.lit(w)))
-        .groupBy("window_start", LOAD_DATE)
+        .groupBy("window_start", POSTED, LOAD_DATE)
         .agg(F.count(F.lit(1)).alias("n"), F.sum("usd_amt").alias("usd"))
+        .withColumnRenamed("window_start", "_start")
     )
+    in_window = (F.col("_start") == F.col("window_start")) & (F.col(POSTED) < F.col("window_end"))
     late = F.col(LOAD_DATE) > F.to_date(F.col("last_load_ts"))
     return (
-        windows.join(per_day, on="window_start", how="left")
+        windows.join(per_day, in_window, "left")
         .groupBy("window_start", "window_end", "last_load_ts")
         .agg(
             F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("posted_rows"),

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.schema import AUDIT_SCHEMA
 
 AUDIT_TABLE = "audit_log"
-MAX_TEXT = 4000
 
 
 @dataclass
@@ -34,7 +33,7 @@ class AuditRecord:
         return (
             self.job_name,
             self.run_status,
-            (self.audit_text or "")[:MAX_TEXT],
+            self.audit_text or "",
             self.initial_ts,
             self.final_ts,
             self.initial_record_count,

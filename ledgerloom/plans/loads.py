@@ -34,6 +34,7 @@ from ledgerloom.schema import KEY, POSTED
 FACTS_TABLE = "card_txn"
 TARGET_TABLE = "merchant_target"
 STAGE_TABLE = "merchant_stage"
+WINDOWS_TABLE = "merchant_windows"
 
 
 @dataclass
@@ -253,60 +254,40 @@ def windowed_load(
         return LoadOutcome(wh.count(TARGET_TABLE), wh.count(TARGET_TABLE))
     span = plan_span(window_plan(start, end, window_days, max_batches, clamp_end))
 
-    # Merchant-by-window figures feed both the new target and the per-window
-    # audit counts; they are written once as a table and read back by both.
-    per_window = materialize(
-        wh,
-        R.window_batch_rollup(
-            _window_union(wh.read(FACTS_TABLE), windows, start, window_days),
-            span[0], end, window_days, max_batches, clamp_end,
-        ),
-        name="merchant_windows",
-    )
-
     def build(current: DataFrame) -> DataFrame:
+        # Merchant-by-window figures feed both the new target and the per-window
+        # audit counts; they are written once as a table and read back by both.
+        per_window = materialize(
+            wh,
+            R.window_batch_rollup(
+                _window_union(wh.read(FACTS_TABLE), windows, start, window_days),
+                span[0], end, window_days, max_batches, clamp_end,
+            ),
+            name=WINDOWS_TABLE,
+        )
         return M.replace_by_key(current, last_window_rows(per_window, stamp), on_duplicate="unique")
 
     return run_audited(
         wh, job_name, build, windows=windows,
-        window_counts=lambda current: _cumulative_sizes(current, per_window, windows),
+        window_counts=lambda current: _cumulative_sizes(current, wh.read(WINDOWS_TABLE), windows),
     )
 
 
-MAX_RANGE_TERMS = 64
-
-
 def _window_union(
     facts: DataFrame, windows: list[tuple[dt.date, dt.date]], start: dt.date, window_days: int
 ) -> DataFrame:
-    """Facts posted in any of the planned windows, as few date ranges as possible.
+    """Facts posted in any of the planned windows.
 
-    Adjacent windows are merged into one range, so the filter stays small and
-    is pushed down to the scan. When the windows leave many gaps, the scan is
-    limited to their overall span and rows are matched to the wanted windows
-    by window number, an equi-join with a broadcast table that has at most
-    one row per day of the span.
+    The scan is limited to the windows' overall span. Rows are matched to the
+    wanted windows by window number, an equi-join with a broadcast table that
+    has at most one row per day of the span.
     """
-    ranges: list[list[dt.date]] = []
-    for lo, hi in windows:
-        if ranges and ranges[-1][1] == lo:
-            ranges[-1][1] = hi
-        else:
-            ranges.append([lo, hi])
-    if len(ranges) > MAX_RANGE_TERMS:
-        w = max(int(window_days), 1)
-        wanted = facts.sparkSession.createDataFrame(
-            [((lo - start).days // w,) for lo, _ in windows], "_window int"
-        )
-        in_span = facts.where(in_window(POSTED, ranges[0][0], ranges[-1][1])).withColumn(
-            "_window", window_index(POSTED, start, w)
-        )
-        return in_span.join(F.broadcast(wanted), on="_window", how="left_semi").drop("_window")
-    cond = None
-    for lo, hi in ranges:
-        c = in_window(POSTED, lo, hi)
-        cond = c if cond is None else (cond | c)
-    return facts.where(cond)
+    w = max(int(window_days), 1)
+    wanted = facts.sparkSession.createDataFrame([((lo - start).days // w,) for lo, _ in windows], "_window int")
+    in_span = facts.where(in_window(POSTED, windows[0][0], windows[-1][1])).withColumn(
+        "_window", window_index(POSTED, start, w)
+    )
+    return in_span.join(F.broadcast(wanted), on="_window", how="left_semi").drop("_window")
 
 
 def staged_merge(
@@ -320,10 +301,9 @@ def staged_merge(
 ) -> LoadOutcome:
     """Stage per-window partials, merge them into exact totals, upsert once.
 
-    Partials are written partitioned by ``batch_start`` with dynamic
-    partition overwrite, so re-staging a window replaces only its partition.
-    The merge reads the staged windows of this plan back (partition pruned),
-    counts each account once per merchant and replaces target rows by key.
+    Each run stages its windows in a folder of its own, so nothing an earlier
+    run staged, perhaps with windows of another length, is counted again. The
+    merge reads them back, counts each account once per merchant and replaces target rows by key.
     The result does not depend on ``window_days``.
     """
     start = parse_date(start_date, DEFAULT_START)
@@ -332,14 +312,12 @@ def staged_merge(
     windows = window_plan(start, end, window_days, max_batches)
 
     def build(current: DataFrame) -> DataFrame:
-        stage_path = f"{wh.root}/{STAGE_TABLE}"
+        stage_path = wh.new_location(STAGE_TABLE)
         partials = R.stage_batch_partials(wh.read(FACTS_TABLE), start, end, window_days, max_batches)
         R.write_staged_partials(partials, stage_path)
         if not windows:
             return current
-        staged = wh.spark.read.schema(partials.schema).parquet(stage_path).where(
-            (F.col("batch_start") >= F.lit(windows[0][0])) & (F.col("batch_start") <= F.lit(windows[-1][0]))
-        )
+        staged = wh.spark.read.schema(partials.schema).parquet(stage_path)
         merged = R.merge_staged_partials(staged, stamp)
         return M.replace_by_key(current, merged, on_duplicate="pick")
 
@@ -533,27 +511,15 @@ def query_copy_job(wh: Warehouse, settings: JobSettings, load_date=None) -> Load
         n = wh.count(s.target)
         return LoadOutcome(n, n)
     # Arbitrary SQL cannot be rolled up across windows in one plan, so the
-    # template runs once per window; each window's rows are staged as their
-    # own partition (re-running a window replaces only it), and the target
-    # is published once from all staged windows, each key taking its rows
-    # from the latest window that has it.
-    stage = f"{wh.root}/{s.target}_query_stage"
-    for lo, hi in windows:
-        (
-            run(lo, hi)
-            .withColumn("batch_start", F.lit(lo))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_start")
-            .parquet(stage)
-        )
-    first, last = windows[0][0], windows[-1][0]
-    staged = wh.spark.read.parquet(stage).where(
-        (F.col("batch_start") >= F.lit(first)) & (F.col("batch_start") <= F.lit(last))
-    )
+    # template runs once per window; each run stages its windows' rows in a
+    # folder of its own, and the target is published once from all of them,
+    # each key taking its rows from the latest window that has it.
+    stage = wh.new_location(f"{s.target}_query_stage")
 
     def build(current: DataFrame) -> DataFrame:
-        rows = staged.select(*current.columns, "batch_start")
+        for lo, hi in windows:
+            run(lo, hi).withColumn("batch_start", F.lit(lo)).write.mode("append").parquet(stage)
+        rows = wh.spark.read.parquet(stage).select(*current.columns, "batch_start")
         latest = rows.groupBy(KEY).agg(F.max("batch_start").alias("_last"))
         newest = rows.join(latest, on=KEY).where(F.col("batch_start") == F.col("_last")).select(current.columns)
         if s.replace:
@@ -562,5 +528,5 @@ def query_copy_job(wh: Warehouse, settings: JobSettings, load_date=None) -> Load
 
     return run_audited(
         wh, s.job_name, build, target=s.target, windows=windows,
-        window_counts=lambda current: _cumulative_sizes(current, staged, windows),
+        window_counts=lambda current: _cumulative_sizes(current, wh.spark.read.parquet(stage), windows),
     )

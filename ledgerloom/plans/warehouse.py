@@ -46,9 +46,6 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
-        # Tables written in partition folders are read by path, so Spark
-        # discovers their partitions.
-        self._partitioned: dict[str, str] = {}
 
     @classmethod
     def create(cls, spark: SparkSession, root: str | None = None, prefix: str = "ledgerloom") -> Warehouse:
@@ -72,8 +69,6 @@ class Warehouse:
         self.spark.sql(f"CREATE TABLE {self.qualified(name)} USING {fmt} LOCATION {_literal(path)}")
 
     def read(self, name: str) -> DataFrame:
-        if name in self._partitioned:
-            return self.spark.read.parquet(self._partitioned[name])
         return self.spark.table(self.qualified(name))
 
     def count(self, name: str) -> int:
@@ -86,8 +81,6 @@ class Warehouse:
 
     def location(self, name: str) -> str | None:
         """The folder the catalog table ``name`` currently points at, if it exists."""
-        if name in self._partitioned:
-            return self._partitioned[name]
         if not self.exists(name):
             return None
         for row in self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").collect():
@@ -112,10 +105,12 @@ class Warehouse:
         writer.parquet(path)
         rows = int(seen.get.get("rows", 0) or 0)
         if partition_by:
-            self._partitioned[name] = path
-        else:
-            self._partitioned.pop(name, None)
-        if self.exists(name):
+            # The catalog keeps the partitions of the old version, so the table is
+            # entered anew with those of this one; its files are not touched.
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+            self.attach(name, path)
+            self.spark.sql(f"MSCK REPAIR TABLE {self.qualified(name)}")
+        elif self.exists(name):
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION {_literal(path)}")
             self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
         else:

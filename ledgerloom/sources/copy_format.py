@@ -15,7 +15,7 @@ even for malformed lines.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.schema import KEY, TARGET_SCHEMA
@@ -32,10 +32,11 @@ WELL_FORMED = rf"^{_FIELD}(?:,{_FIELD})*+\z"
 _EACH_FIELD = rf",({_FIELD})"
 _QUOTED_SECTION = r'"((?:[^"]|"")*+)"'
 
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-COUNT_TEXT = r"^[+-]?[0-9]{1,19}$"
-AMOUNT_TEXT = r"^[+-]?[0-9]{1,26}(\.[0-9]{1,2})?$"
-SCORE_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# \z ends a pattern at the very end; $ would allow a line break behind the value.
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+COUNT_TEXT = r"^[+-]?[0-9]+\z"
+AMOUNT_TEXT = r"^[+-]?[0-9]+(\.[0-9]{1,2})?\z"
+SCORE_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Reasons a line is quarantined, in the order they are checked.
 REJECT_REASONS = [
@@ -201,6 +202,24 @@ def latest_per_key(parsed: DataFrame, key: str = KEY) -> DataFrame:
     return parsed.groupBy(key).agg(latest).select([F.col(f"_l.{c}").alias(c) for c in cols])
 
 
+POSITION_SLICE = 100_000
+
+
+def with_positions(lines: DataFrame) -> DataFrame:
+    """Lines numbered from 1 in the order of ``line_no``, gaps in the numbers closed.
+
+    Positions are counted within slices of line numbers and across a load's
+    slices, so one huge load is spread over many tasks.
+    """
+    sliced = lines.withColumn("_slice", F.floor(F.col("line_no") / POSITION_SLICE))
+    sizes = sliced.groupBy("load_id", "_slice").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("load_id").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("load_id", "_slice", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    place = F.row_number().over(Window.partitionBy("load_id", "_slice").orderBy("line_no"))
+    numbered = sliced.withColumn("_place", place).join(starts, ["load_id", "_slice"])
+    return numbered.select("load_id", (F.col("_start") + F.col("_place")).alias("line_no"), "line")
+
+
 def load_fingerprints(lines: DataFrame) -> DataFrame:
     """Per load, an order-aware fingerprint of its content and its line count.
 
@@ -221,8 +240,9 @@ def resent_load_report(lines: DataFrame) -> DataFrame:
 
     Loads are matched to the earliest load with the same fingerprint and line
     count, and each match is then confirmed exactly by joining the two loads'
-    lines on ``line_no`` and requiring every line to be equal.
+    lines on their position and requiring every line to be equal.
     """
+    lines = with_positions(lines)
     prints = load_fingerprints(lines)
     first = prints.groupBy("fp1", "fp2", "line_cnt").agg(F.min("load_id").alias("original_load_id"))
     pairs = prints.join(first, on=["fp1", "fp2", "line_cnt"]).where(

@@ -12,6 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.functions.dates import DEFAULT_END, DEFAULT_START, parse_date
+from ledgerloom.functions.validity import ZERO_MERCHANT_NBR, ZERO_SIC
+from ledgerloom.schema import ACCOUNT, AMOUNT, KEY, KEY_PARTS, LOAD_DATE, POSTED, TARGET_SCHEMA
 
 START_PLACEHOLDER = "{{start_date}}"
 END_PLACEHOLDER = "{{end_date}}"
@@ -43,7 +45,24 @@ def run_sql_template(
 
 
 def merchant_rollup_template() -> str:
-    """The shipped merchant rollup template over a table or view ``card_txn``."""
-    from importlib.resources import files
+    """SQL of the merchant rollup over a table or view ``card_txn``, in the target's columns.
 
-    return files("ledgerloom.sources").joinpath("merchant_rollup_template.sql").read_text("utf-8")
+    Transactions are grouped by the key parts; the key text is built from them
+    once per merchant. Target columns the rollup does not fill are NULL.
+    """
+    parts = ", ".join(KEY_PARTS)
+    filled = {name: name for name in KEY_PARTS} | {
+        KEY: f"concat_ws('|', {parts})",
+        "counter_party_cnt": f"count(DISTINCT {ACCOUNT})",
+        "total_usd_amount": f"sum({AMOUNT})",
+        "total_tnx_count": "count(*)",
+        "last_tnx_date": f"max({POSTED})",
+        LOAD_DATE: "current_date",
+        "first_occur_date": f"min({POSTED})",
+    }
+    columns = [f"CAST({filled.get(c.name, 'NULL')} AS {c.dataType.simpleString()}) AS {c.name}" for c in TARGET_SCHEMA]
+    return f"""SELECT {", ".join(columns)}
+FROM card_txn
+WHERE merchant_nbr <> '{ZERO_MERCHANT_NBR}' AND merchant_sic_cde <> '{ZERO_SIC}'
+  AND {POSTED} >= DATE '{START_PLACEHOLDER}' AND {POSTED} < DATE '{END_PLACEHOLDER}'
+GROUP BY {parts}"""

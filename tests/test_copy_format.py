@@ -186,3 +186,15 @@ def test_export_with_tab_delimiter_and_a_separate_escape(spark):
     }
     with pytest.raises(ValueError):
         copy_csv_lines(spark.createDataFrame(rows, schema), delimiter=",,")
+
+
+def test_resent_load_is_found_although_its_numbers_have_gaps(spark):
+    rows = [(1, 1, "a"), (1, 2, "b"), (2, 1, "a"), (2, 7, "b"), (3, 1, "b"), (3, 2, "a")]
+    lines = spark.createDataFrame(rows, "load_id long, line_no long, line string")
+    assert [tuple(r) for r in C.resent_load_report(lines).collect()] == [(2, 1, 2)]
+
+
+def test_zero_padded_counts_load_and_trailing_line_breaks_do_not(spark):
+    values = spark.createDataFrame([("00000000000000000005",), ("5\n",)], "v string")
+    assert [r[0] for r in values.select(F.col("v").rlike(C.COUNT_TEXT)).collect()] == [True, False]
+    assert [r[0] for r in values.select(F.col("v").rlike(C.AMOUNT_TEXT)).collect()] == [True, False]

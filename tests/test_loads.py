@@ -79,7 +79,7 @@ def test_not_in_semantics_of_skip_loaded_dates(spark):
     assert [r["record_load_date"] for r in M.skip_loaded_dates(facts, target).collect()] == [D(2024, 1, 3)]
     with_null = target.unionByName(target_df(spark, [{"party_id": "n"}]))
     assert M.skip_loaded_dates(facts, with_null).count() == 0
-    assert M.skip_loaded_dates(facts, target_df(spark, [])).count() == 2
+    assert M.skip_loaded_dates(facts, target_df(spark, [])).count() == 3
 
 
 def test_incremental_merge_keeps_enrichment(spark):
@@ -276,7 +276,6 @@ def test_resume_with_many_gaps_reads_only_the_wanted_windows(spark, sf001):
     wh = _warehouse(spark, facts, target_df(spark, []))
     plan = L.window_plan(D(2024, 1, 1), D(2025, 1, 1), 2)
     todo = plan[::2]
-    assert len(todo) > L.MAX_RANGE_TERMS
     L.windowed_load(wh, "2024-01-01", "2025-01-01", 2, 0, "2026-01-01", only_windows=todo)
     got = wh.read(L.TARGET_TABLE)
     wanted = None
@@ -339,3 +338,37 @@ def test_reconciliation_matches_only_for_the_loaded_window(spark):
     (whole,) = post_load_validation(loaded, facts).collect()
     assert whole["rows_match"] and not whole["usd_match"] and not whole["tnx_match"]
     assert whole["expected_total_tnx"] == 4 and str(whole["expected_total_usd"]) == "23.00"
+
+
+def test_staged_merge_does_not_depend_on_earlier_runs(spark):
+    """Windows of another length, and a window that has become empty, leave nothing behind."""
+    facts = [txn(posted=D(2024, 1, day)) for day in (1, 2, 9)]
+    wh = _warehouse(spark, facts_df(spark, facts), target_df(spark, []))
+    for days in (1, 7):
+        L.staged_merge(wh, D(2024, 1, 1), D(2024, 1, 15), window_days=days)
+        assert wh.read(L.TARGET_TABLE).first()["total_tnx_count"] == 3
+    wh.publish(L.FACTS_TABLE, facts_df(spark, facts[:2]))
+    L.staged_merge(wh, D(2024, 1, 1), D(2024, 1, 15), window_days=7)
+    assert wh.read(L.TARGET_TABLE).first()["total_tnx_count"] == 2
+
+
+def test_a_failing_aggregate_is_audited_per_window(spark, monkeypatch):
+    def fail(*args):
+        raise ValueError("no such column " + "x" * 5000)
+
+    wh = _warehouse(spark, facts_df(spark, [txn(posted=D(2024, 1, 1))]), target_df(spark, []))
+    monkeypatch.setattr(L.R, "window_batch_rollup", fail)
+    with pytest.raises(ValueError):
+        L.windowed_load(wh, D(2024, 1, 1), D(2024, 1, 15), window_days=7)
+    rows = wh.read("audit_log").where("run_status = 'FAILED'").collect()
+    assert sorted(r["window_start"] for r in rows) == [D(2024, 1, 1), D(2024, 1, 8)]
+    assert all(r["audit_text"].endswith("x" * 5000) for r in rows)
+
+
+def test_partitioned_tables_are_whole_in_the_catalog(spark):
+    wh = _warehouse(spark, facts_df(spark, [txn(posted=D(2024, 1, 1)), txn(posted=D(2024, 2, 1))]), target_df(spark, []))
+    rows = wh.read(L.FACTS_TABLE).selectExpr("merchant_nbr", "month(transaction_posted_dt) m")
+    for _ in range(2):
+        wh.publish("by_month", rows, partition_by=["m"])
+        assert spark.table(wh.qualified("by_month")).count() == 2
+        assert spark.table(wh.qualified("by_month")).where("m = 2").count() == 1
