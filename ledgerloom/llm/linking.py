@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.storage import stored
@@ -88,12 +88,12 @@ def link_buckets(keys: DataFrame, texts: DataFrame, linker: Linker) -> DataFrame
         .select(
             "key",
             "n",
-            F.greatest(F.ceil(F.col("n") / BLOCK_ROWS), F.ceil(F.col("bytes") / BLOCK_BYTES)).alias("blocks"),
+            _blocks(F.col("n"), F.col("bytes")).alias("blocks"),
         )
     )
     members = stored(
         keys.join(buckets, "key").select(
-            "key", "id", "n", "blocks", F.pmod(F.xxhash64("id", "key"), F.col("blocks")).alias("block")
+            "key", "id", "size", "n", "blocks", F.pmod(F.xxhash64("id", "key"), F.col("blocks")).alias("block")
         ),
         "bucket-members",
     )
@@ -128,20 +128,27 @@ def _links(members: DataFrame, texts: DataFrame, linker: Linker) -> DataFrame:
 def _unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
     """Blocks that pair the rows outside a bucket's leading class with all rows of the bucket."""
     labelled = members.join(classes, "id", "left").select(
-        "key", "id", "block", "blocks", F.coalesce("root", "id").alias("label")
+        "key", "id", "size", "block", "blocks", F.coalesce("root", "id").alias("label")
     )
     sizes = labelled.groupBy("key", "label").agg(F.count("*").alias("n"))
     leading = sizes.groupBy("key").agg(F.max_by("label", F.struct("n", "label")).alias("lead"))
     labelled = stored(labelled.join(leading, "key"), "bucket-classes")
-    outside = labelled.where("label <> lead").withColumn("part", F.col("block"))
-    parts = outside.select("key", "part").distinct()
-    everywhere = outside.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    return (
-        labelled.join(parts, "key")
-        .select("key", "id", "label", "block", "part")
-        .union(everywhere.select("key", "id", "label", "block", "part"))
-        .select("key", "id", "label", F.struct("block", "part").alias("block"))
-    )
+    outside = labelled.where("label <> lead")
+    # As few parts as the rows outside need, since each part meets the whole bucket.
+    parts = outside.groupBy("key").agg(_blocks(F.count("*"), F.sum("size")).alias("parts"))
+    outside = outside.join(parts, "key").withColumn("part", F.pmod(F.xxhash64("key", "id"), F.col("parts")))
+    columns = ["key", "id", "label", F.struct("block", "part").alias("block")]
+    everyone = labelled.join(parts, "key").withColumn("part", F.explode(_upto("parts")))
+    return everyone.select(columns).union(outside.withColumn("block", F.explode(_upto("blocks"))).select(columns))
+
+
+def _blocks(rows: Column, size: Column) -> Column:
+    """Blocks needed for so many rows and bytes."""
+    return F.greatest(F.ceil(rows / BLOCK_ROWS), F.ceil(size / BLOCK_BYTES))
+
+
+def _upto(name: str) -> Column:
+    return F.sequence(F.lit(0).cast("long"), F.col(name) - 1)
 
 
 def components(links: DataFrame) -> DataFrame:
