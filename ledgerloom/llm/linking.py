@@ -25,6 +25,8 @@ BLOCK_ROWS = 500
 BLOCK_BYTES = 4_000_000
 #: Buckets of up to SMALL rows are compared in packs of about PACK_ROWS rows, to spare calls.
 SMALL, PACK_ROWS = 20, 200
+#: Size of the bitmap that tells which texts are needed: 8 MB.
+FILTER_BITS = 1 << 26
 
 #: Gets texts and the classes they are known to be in, returns positions (i, j) of linked texts.
 Linker = Callable[[list[str], np.ndarray], list[tuple[int, int]]]
@@ -113,6 +115,26 @@ def link_buckets(keys: DataFrame, texts: DataFrame, linker: Linker) -> DataFrame
     return components(again.union(first.select("id", "root")))
 
 
+def maybe_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Rows whose ``id`` is in ``wanted``, and a few others.
+
+    Spares a join with ``wanted`` the shuffle of texts that it would drop. The
+    ids are marked in a bitmap of FILTER_BITS, which every task gets. With far
+    more ids than bits, all rows pass.
+    """
+    slot = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS)) + 1
+    marks = (
+        wanted.select(slot.alias("slot"))
+        .groupBy(F.bitmap_bucket_number("slot").alias("_part"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("_marks"))
+    )
+    place = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substring("_marks", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.getbit(byte, (place % 8).cast("int")) == 1
+    found = rows.withColumn("_part", F.bitmap_bucket_number(slot)).join(F.broadcast(marks), "_part")
+    return found.where(marked).select(rows.columns)
+
+
 def _links(members: DataFrame, texts: DataFrame, linker: Linker) -> DataFrame:
     def link(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("id").drop_duplicates("id")
@@ -121,7 +143,7 @@ def _links(members: DataFrame, texts: DataFrame, linker: Linker) -> DataFrame:
         at = np.array(pairs, dtype=np.int64).reshape(-1, 2)
         return pd.DataFrame({"a": ids[at[:, 0]], "b": ids[at[:, 1]]})
 
-    with_text = members.join(texts, "id").select("key", "block", "id", "label", "text")
+    with_text = members.join(maybe_among(texts, members), "id").select("key", "block", "id", "label", "text")
     return stored(with_text.groupBy("key", "block").applyInPandas(link, "a long, b long"), "links")
 
 

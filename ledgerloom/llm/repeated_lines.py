@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.linking import Classes, link_buckets
+from ledgerloom.llm.linking import Classes, link_buckets, maybe_among
 from ledgerloom.llm.shingles import Powers, mix
 from ledgerloom.llm.storage import stored
 
@@ -55,7 +55,7 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHA
     # Lines that meet no other line under any segment go before anything is grouped.
     keys = keys.repartition("key").sortWithinPartitions("key", "id").mapInArrow(_shared_keys, segments)
     wanted = stored(keys, "shared-segments")
-    texts = lines.join(wanted.select("id").distinct(), "id").groupBy("id").agg(F.first("line").alias("text"))
+    texts = maybe_among(lines, wanted).join(wanted.select("id").distinct(), "id").groupBy("id").agg(F.first("line").alias("text"))
     classes = link_buckets(wanted, texts, lambda rows, labels: lines_within(rows, labels, edits))
 
     place = F.struct("doc_id", "line_no")
