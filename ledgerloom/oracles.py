@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from importlib.resources import files
 
-PACKAGES = ["ledgerloom.operators", "ledgerloom.plans", "ledgerloom.sinks", "ledgerloom.sources"]
+PACKAGES = [
+    f"ledgerloom.{package}" for package in ("operators", "plans", "sinks", "sources", "streaming")
+]
 
 
 def expected_sql(name: str) -> str | None:

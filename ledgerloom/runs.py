@@ -15,7 +15,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.operators import checks, profiles
+from ledgerloom.operators import checks, profiles, repair, versions
 from ledgerloom.operators import merge as M
 from ledgerloom.operators import rollup as R
 from ledgerloom.plans import loads as L
@@ -25,6 +25,7 @@ from ledgerloom.sinks import csv_export, tables
 from ledgerloom.sources import copy_format as C
 from ledgerloom.sources.sql_template import merchant_rollup_template, run_sql_template
 from ledgerloom.sources.tables import read_folder_table, table_path
+from ledgerloom.streaming import recovery
 
 # A fixed run date, so that repeated runs give identical rows.
 RUN_DATE = dt.date(2026, 1, 1)
@@ -362,6 +363,60 @@ def window_load_history(spark: SparkSession, folder: str) -> DataFrame:
     return checks.window_load_history(audit_log(spark, folder), plan)
 
 
+def merchant_load_audit_trail(spark: SparkSession, folder: str) -> DataFrame:
+    """Logged load runs against the target versions they published, and versions without a run."""
+    runs, changes = (read_folder_table(spark, folder, name) for name in ("load_run", "target_change"))
+    return versions.load_audit_trail(runs, changes)
+
+
+def target_rollback(spark: SparkSession, folder: str) -> DataFrame:
+    """Every target as it stood before its latest version, published beside the version history."""
+    wh = Warehouse.create(spark)
+    wh.publish("restored_targets", versions.content_before(read_folder_table(spark, folder, "target_change"), undo=1))
+    return wh.read("restored_targets")
+
+
+# Repairs and recovery -------------------------------------------------------
+
+
+def txn_feed_cleaning(spark: SparkSession, folder: str) -> DataFrame:
+    """The last delivery of each transaction; deliveries it replaced go to a table of their own."""
+    wh = Warehouse.create(spark)
+    feed = read_folder_table(spark, folder, "txn_feed")
+    wh.publish("txn_clean", repair.clean_feed(feed))
+    wh.publish("txn_superseded", repair.superseded_deliveries(feed, wh.read("txn_clean")))
+    return wh.read("txn_clean")
+
+
+def rejected_txn_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Merchant numbers restored where the rest of the key leaves no doubt.
+
+    Repaired transactions and those still rejected are written as two tables.
+    """
+    wh = Warehouse.create(spark)
+    txn = facts(spark, folder)
+    wh.publish("missing_numbers", repair.missing_numbers(txn))
+    missing = wh.read("missing_numbers")
+    rejected = repair.with_restored_numbers(txn, missing)
+    wh.publish("card_txn_repaired", rejected.where("repaired").drop("repaired"))
+    wh.publish("card_txn_quarantine", rejected.where("not repaired").drop("repaired"))
+    return missing
+
+
+def stream_state_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Health of each streaming rollup: state size, staged and waiting micro-batches."""
+    state, staged = (read_folder_table(spark, folder, name) for name in ("stream_state", "stream_staged"))
+    return recovery.state_report(state, staged)
+
+
+def stream_state_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """State of stopped streaming rollups with their waiting micro-batches folded in."""
+    wh = Warehouse.create(spark)
+    state, staged = (read_folder_table(spark, folder, name) for name in ("stream_state", "stream_staged"))
+    wh.publish("stream_state", recovery.recovered_state(state, staged))
+    return wh.read("stream_state")
+
+
 def audit_run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Runs, outcomes and last success per load job in the audit log."""
     return checks.audit_run_summary(audit_log(spark, folder))

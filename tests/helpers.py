@@ -10,7 +10,17 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["card_txn", "merchant_target", "copy_lines", "audit_log"]
+TABLES = [
+    "card_txn",
+    "merchant_target",
+    "copy_lines",
+    "audit_log",
+    "load_run",
+    "target_change",
+    "stream_state",
+    "stream_staged",
+    "txn_feed",
+]
 
 
 def normalise(value):
