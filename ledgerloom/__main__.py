@@ -5,9 +5,10 @@
 
 (or ``spark-submit ledgerloom/__main__.py ...`` with the package on the path).
 
-The transactions and the target are read from a folder of parquet tables and
-loaded in a new warehouse below ``spark.checkpoint.dir``; the audit rows of
-the run are printed. ``--sql`` defaults to the shipped merchant rollup
+The transactions are read from a folder of parquet tables. With ``--warehouse``
+the target lives in that folder from run to run, taken from the tables at first;
+without it, the run loads a copy in a new warehouse below
+``spark.checkpoint.dir``. The audit rows of the run are printed. ``--sql`` defaults to the shipped merchant rollup
 template.
 """
 
@@ -30,8 +31,9 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     p.add_argument("--batch", action="store_true", help="run the template once per window")
     p.add_argument("--window-days", default="1")
     p.add_argument("--max-batches", default="0")
+    p.add_argument("--writers", default="0", help="tasks that write the target (default: left to Spark)")
     p.add_argument("--load-date", default=None, help="run date stamped on loaded rows (default today)")
-    p.add_argument("--warehouse", default=None, help="root folder for the warehouse (default spark.checkpoint.dir)")
+    p.add_argument("--warehouse", default=None, help="folder of the lasting warehouse to load into (default: a new one)")
     return p.parse_args(argv)
 
 
@@ -54,9 +56,13 @@ def main(argv: list[str] | None = None) -> int:
         batching=args.batch,
         window_days=args.window_days,
         max_batches=args.max_batches,
+        writers=args.writers,
     ).validated()
     spark = SparkSession.builder.appName("ledgerloom").getOrCreate()
-    wh = runs.sandbox(spark, args.tables, args.warehouse)
+    if args.warehouse:
+        wh = runs.lasting_warehouse(spark, args.tables, args.warehouse)
+    else:
+        wh = runs.sandbox(spark, args.tables)
     outcome = loads.query_copy_job(wh, settings, load_date=args.load_date)
     for record in outcome.audit:
         print(record)

@@ -30,6 +30,7 @@ from ledgerloom.operators import rollup as R
 from ledgerloom.plans.audit import AUDIT_TABLE, AuditRecord, audit_frame, now
 from ledgerloom.plans.warehouse import Warehouse
 from ledgerloom.schema import KEY, POSTED
+from ledgerloom.sinks.tables import spread_writers
 
 FACTS_TABLE = "card_txn"
 TARGET_TABLE = "merchant_target"
@@ -57,9 +58,12 @@ def run_audited(
     target: str = TARGET_TABLE,
     windows: list[tuple[dt.date, dt.date]] | None = None,
     window_counts: Callable[[DataFrame], list[int]] | None = None,
+    writers: int = 0,
 ) -> LoadOutcome:
     """Build the new target from the current one, publish it and audit the run.
 
+    ``writers`` is the number of tasks that write the target; 0 leaves it to Spark.
+
     ``windows`` makes one audit row per window instead of one per run;
     ``window_counts`` then gives the target size after each window.
     """
@@ -71,7 +75,7 @@ def run_audited(
         current = wh.read(target)
         new_target = build(current).select(current.columns)
         counts = window_counts(current) if (windows and window_counts) else None
-        after = wh.publish(target, new_target)
+        after = wh.publish(target, spread_writers(new_target, writers))
     except Exception as err:
         text = f"{type(err).__name__}: {err}"
         spans = windows or [(None, None)]
@@ -432,6 +436,7 @@ class JobSettings:
     batching: bool | str | None = False
     window_days: int | str | None = 1
     max_batches: int | str | None = 0
+    writers: int | str | None = 0
     job_name: str = "card_merchants_query_copy"
 
     def validated(self) -> JobSettings:
@@ -468,6 +473,7 @@ class JobSettings:
             batching=flag(self.batching, False),
             window_days=number(self.window_days, 1),
             max_batches=number(self.max_batches, 0),
+            writers=number(self.writers, 0),
             job_name=self.job_name,
         )
 
@@ -504,7 +510,7 @@ def query_copy_job(wh: Warehouse, settings: JobSettings, load_date=None) -> Load
                 return M.replace_by_key(current, rows.select(current.columns), on_duplicate="pick")
             return M.bulk_append(current, materialize(wh, rows))
 
-        return run_audited(wh, s.job_name, build, target=s.target)
+        return run_audited(wh, s.job_name, build, target=s.target, writers=s.writers)
 
     windows = window_plan(s.start_date, s.end_date, s.window_days, s.max_batches)
     if not windows:
@@ -527,6 +533,6 @@ def query_copy_job(wh: Warehouse, settings: JobSettings, load_date=None) -> Load
         return M.bulk_append(current, materialize(wh, rows.select(current.columns)))
 
     return run_audited(
-        wh, s.job_name, build, target=s.target, windows=windows,
+        wh, s.job_name, build, target=s.target, windows=windows, writers=s.writers,
         window_counts=lambda current: _cumulative_sizes(current, wh.spark.read.parquet(stage), windows),
     )

@@ -5,11 +5,16 @@ table to a fresh folder and then points the catalog table at it with
 ``ALTER TABLE ... SET LOCATION``, so readers see either the old or the new
 version and a failed write leaves the old one in place. Writing the version
 out also cuts the lineage of long load plans.
+
+The name of the current version is also kept beside the versions, in a marker
+file, so a warehouse outlives the process and its catalog:
+:meth:`Warehouse.open` enters the tables of an existing folder again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -31,6 +36,10 @@ def shared_dir(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
 
 
+#: Folder beside the versions of a table; the last name in it tells the current one.
+CURRENT = "_current"
+
+
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -46,6 +55,29 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
+        self._markers: dict[str, str] = {}
+
+    @classmethod
+    def open(cls, spark: SparkSession, root: str, database: str | None = None) -> Warehouse:
+        """The warehouse in folder ``root``, with every table at its current version.
+
+        An empty or missing folder gives an empty warehouse, which the next
+        ``open`` finds again. ``database`` defaults to the folder's name.
+        Tables attached from elsewhere are not part of the folder and must be
+        attached again.
+        """
+        root = root.rstrip("/")
+        database = database or re.sub(r"\W", "_", root.rsplit("/", 1)[-1])
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)} LOCATION {_literal(root)}")
+        wh = cls(spark, root, database)
+        held = spark.catalog.getDatabase(database).locationUri
+        if wh._qualified_path(held) != wh._qualified_path(root):
+            raise ValueError(f"database {database} belongs to {held}; name another one for {root}")
+        for name in wh._children(root):
+            marks = wh._children(f"{root}/{name}/{CURRENT}")
+            if marks:
+                wh.point(name, f"{root}/{name}/{max(marks).split('-', 1)[1]}")
+        return wh
 
     @classmethod
     def create(cls, spark: SparkSession, root: str | None = None, prefix: str = "ledgerloom") -> Warehouse:
@@ -104,18 +136,54 @@ class Warehouse:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         rows = int(seen.get.get("rows", 0) or 0)
-        if partition_by:
-            # The catalog keeps the partitions of the old version, so the table is
-            # entered anew with those of this one; its files are not touched.
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
-            self.attach(name, path)
-            self.spark.sql(f"MSCK REPAIR TABLE {self.qualified(name)}")
-        elif self.exists(name):
+        self._mark_current(name, path)
+        self.point(name, path)
+        return rows
+
+    def point(self, name: str, path: str) -> None:
+        """Make the catalog table ``name`` read the version at ``path``.
+
+        A partitioned table is entered anew, since the catalog would keep the
+        partitions of the old version; no file is touched.
+        """
+        partitioned = any("=" in child for child in self._children(path))
+        if self.exists(name) and not partitioned and not self._is_partitioned(name):
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION {_literal(path)}")
             self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
-        else:
-            self.attach(name, path)
-        return rows
+            return
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+        self.attach(name, path)
+        if partitioned:
+            self.spark.sql(f"MSCK REPAIR TABLE {self.qualified(name)}")
+
+    def _is_partitioned(self, name: str) -> bool:
+        return any(c.isPartition for c in self.spark.catalog.listColumns(f"{self.database}.{name}"))
+
+    def _file_system(self, path: str):
+        """Hadoop file system of ``path``, which reaches whatever store Spark reaches, and the path."""
+        context = self.spark.sparkContext
+        where = context._jvm.org.apache.hadoop.fs.Path(path)
+        return where.getFileSystem(context._jsc.hadoopConfiguration()), where
+
+    def _qualified_path(self, path: str) -> str:
+        files, where = self._file_system(path)
+        return files.makeQualified(where).toString()
+
+    def _children(self, path: str) -> list[str]:
+        files, where = self._file_system(path)
+        return [entry.getPath().getName() for entry in files.listStatus(where)] if files.exists(where) else []
+
+    def _mark_current(self, name: str, path: str) -> None:
+        """Record ``path`` as the current version: one new file, so it happens wholly or not at all."""
+        folder = f"{self.root}/{name}/{CURRENT}"
+        last = max(self._children(folder), default="0-")
+        marker = f"{folder}/{int(last.split('-', 1)[0]) + 1:012d}-{path.rsplit('/', 1)[-1]}"
+        files, where = self._file_system(marker)
+        files.create(where, False).close()
+        older = self._markers.get(name)
+        self._markers[name] = marker
+        if older:
+            files.delete(self._file_system(older)[1], False)
 
     def append(self, name: str, df: DataFrame) -> None:
         """Add rows to table ``name``, creating it on first use."""

@@ -66,6 +66,20 @@ def sandbox(spark: SparkSession, folder: str, root: str | None = None) -> Wareho
     return wh
 
 
+def lasting_warehouse(spark: SparkSession, folder: str, root: str) -> Warehouse:
+    """The warehouse at ``root``, which keeps its target and audit log from run to run.
+
+    Transactions are read from ``folder`` each time; target and audit log are
+    copied from there only when the warehouse has none yet.
+    """
+    wh = Warehouse.open(spark, root)
+    wh.point(L.FACTS_TABLE, table_path(folder, "card_txn"))
+    for name, read in ((L.TARGET_TABLE, target), (AUDIT_TABLE, audit_log)):
+        if not wh.exists(name):
+            wh.publish(name, read(spark, folder))
+    return wh
+
+
 def _target_after(wh: Warehouse) -> DataFrame:
     return wh.read(L.TARGET_TABLE)
 

@@ -1,17 +1,19 @@
 """Keyed loads, audit rows and one-step publishing on small hand-built tables."""
 
 import datetime as dt
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerloom import runs
 from ledgerloom.operators import merge as M
 from ledgerloom.operators import rollup as R
 from ledgerloom.plans import loads as L
 from ledgerloom.plans.audit import AUDIT_TABLE
-from ledgerloom.plans.warehouse import Warehouse
+from ledgerloom.plans.warehouse import Warehouse, shared_dir
 from ledgerloom.schema import AUDIT_SCHEMA
-from ledgerloom.sources.sql_template import render_sql
+from ledgerloom.sources.sql_template import merchant_rollup_template, render_sql
 from tests.factories import D, facts_df, parts, target_df, txn
 
 
@@ -372,3 +374,13 @@ def test_partitioned_tables_are_whole_in_the_catalog(spark):
         wh.publish("by_month", rows, partition_by=["m"])
         assert spark.table(wh.qualified("by_month")).count() == 2
         assert spark.table(wh.qualified("by_month")).where("m = 2").count() == 1
+
+
+def test_a_target_lasts_from_run_to_run(spark, sf001):
+    root = f"{shared_dir(spark)}/lasting_{uuid.uuid4().hex}"
+    settings = L.JobSettings(sql=merchant_rollup_template(), end_date="2025-01-01", writers="3")
+    first = L.query_copy_job(runs.lasting_warehouse(spark, sf001, root), settings)
+    again = runs.lasting_warehouse(spark, sf001, root)
+    assert again.count("merchant_target") == first.rows_after > first.rows_before
+    assert len(again.read("merchant_target").inputFiles()) == 3
+    assert L.query_copy_job(again, settings).rows_before == first.rows_after
