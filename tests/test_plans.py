@@ -9,7 +9,7 @@ RUNS = sorted(
     for name in dir(runs)
     if not name.startswith("_")
     and getattr(getattr(runs, name), "__module__", None) == runs.__name__
-    and name not in {"facts", "target", "copy_lines", "audit_log", "sandbox"}
+    and name not in {"facts", "target", "copy_lines", "audit_log", "sandbox", "lasting_warehouse"}
 )
 
 PYTHON_NODES = ["PythonUDF", "ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas"]
