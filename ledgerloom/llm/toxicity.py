@@ -1,8 +1,8 @@
 """Toxicity by the nearest labelled examples.
 
-Documents and labelled examples are TF-IDF vectors over the terms that set
-toxic examples apart: words, and word beginnings that stand for inflected
-forms. The examples most similar by cosine vote on a document, each as much as
+Documents and labelled examples are TF-IDF vectors over the terms that tell
+toxic examples from others, whichever of the two have them more often: words,
+and word beginnings that stand for inflected forms. The examples most similar by cosine vote on a document, each as much as
 it is similar, and are named as evidence.
 
 Examples are searched through an inverted index in blocks. The greatest weight
@@ -27,7 +27,7 @@ from ledgerloom.llm.storage import stored
 #: Bounds of what is fitted: labelled examples and terms.
 MAX_EXAMPLES, MAX_TERMS = 20_000, 2_000
 STEMS = (4, 5)
-LEAST_EXAMPLES, LEAST_LIFT, LEAST_CHI2 = 4, 5.0, 30.0
+LEAST_EXAMPLES, LEAST_CHI2 = 4, 30.0
 NEIGHBOURS, EVIDENCE, BLOCK = 15, 3, 64
 #: Weight of the vote that stands for the share of toxic examples without any term.
 PRIOR_VOTE = 0.1
@@ -64,7 +64,11 @@ def _term_labels(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def telling_terms(examples: DataFrame) -> list[str]:
-    """Terms far more frequent in toxic examples, by the chi-squared statistic, at most MAX_TERMS."""
+    """Terms that depend most on the label, at most MAX_TERMS.
+
+    The chi-squared statistic of term and label treats both labels alike, so it
+    works at any share of toxic examples.
+    """
     total, toxic = examples.agg(F.count("*"), F.sum("toxic")).first()
     if not toxic or toxic == total:
         return []
@@ -75,8 +79,8 @@ def telling_terms(examples: DataFrame) -> list[str]:
         for row in examples.mapInPandas(_term_labels, "term string, n long, n_toxic long")
         .groupBy("term")
         .agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
-        .where((F.col("n") >= LEAST_EXAMPLES) & (F.col("n_toxic") >= LEAST_LIFT * expected))
-        .withColumn("chi2", (F.col("n_toxic") - expected) ** 2 / (expected * (1 - rate)))
+        .where((F.col("n") >= LEAST_EXAMPLES) & (F.col("n") < total))
+        .withColumn("chi2", (F.col("n_toxic") - expected) ** 2 / (expected * (1 - rate) * (1 - F.col("n") / total)))
         .where(F.col("chi2") >= LEAST_CHI2)
         .orderBy(F.desc("chi2"), "term")
         .limit(MAX_TERMS)

@@ -55,6 +55,20 @@ def test_held_out_toxicity_and_language(spark, sf001):
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("double"))).first()[0] > 0.95
 
 
+@pytest.mark.parametrize("toxic_of_ten", [1, 3, 6, 9])
+def test_toxic_texts_are_told_apart_at_any_share_of_toxic_labels(spark, toxic_of_ten):
+    # All texts and labels here are made up for the test.
+    rand = random.Random(4)
+    filler = [f"{a}{b}" for a in "bcdfg" for b in ("al", "em", "ir", "os")]
+    toxic = {i: int(i % 10 < toxic_of_ten) for i in range(400)}
+    told = {0: ["thanks", "lovely"], 1: ["idiot", "moron"]}
+    rows = [(i, " ".join([*rand.sample(filler, 8), rand.choice(told[label])])) for i, label in toxic.items()]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame(list(toxic.items()), "doc_id long, toxic int")
+    found = {r.doc_id: r.predicted for r in toxicity(docs, labels, F.col("doc_id") < 300).collect()}
+    assert found == toxic
+
+
 def test_gradients_equal_differences():
     network, words, labels = Network(["a", "b", "c"]), [b"abc", b"z", b"hello"], np.array([0, 1, 2])
     network.weights = {k: w.astype(np.float64) for k, w in network.weights.items()}
