@@ -84,8 +84,9 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHA
 def without_repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """Documents with only the first occurrence of each class of lines.
 
-    Rows keep their columns and their other lines. A document goes only if it
-    loses lines and none of ``min_chars`` code points is left.
+    Rows keep their columns and their other lines, those of under ``min_chars``
+    code points included. A document goes only if it loses lines and no line
+    with a letter or digit is left.
     """
     repeated = repeated_lines(docs, edits, min_chars).where("not first")
     drops = repeated.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("line_no").alias("_drop"))
@@ -94,7 +95,7 @@ def without_repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int =
     return (
         docs.join(drops, F.col("doc_id") == F.col("_doc"), "left")
         .withColumn("_kept", F.when(~whole, kept))
-        .where(whole | F.exists("_kept", lambda line: F.length(line) >= min_chars))
+        .where(whole | F.exists("_kept", lambda line: line.rlike(r"[\p{L}\p{N}]")))
         .withColumn("text", F.when(whole, F.col("text")).otherwise(F.array_join("_kept", "\n")))
         .select(docs.columns)
     )
