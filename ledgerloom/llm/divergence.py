@@ -4,7 +4,9 @@ Two histograms describe a document: its characters by class, and its words
 over the commonest words of each language. Each language's reference is the
 mean histogram of its documents. A document is judged by its Jensen-Shannon
 distance (0 to 1) to the nearest reference, so a wrong or missing language
-label does no harm. Texts with few words have noisy histograms; the rules for
+label does no harm. A language with too few documents for a reference cannot
+be judged by distance; its documents only have to pass the rules for short and
+repetitive texts. Texts with few words have noisy histograms; the rules for
 short and repetitive texts settle them before any distance counts.
 """
 
@@ -22,8 +24,8 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 #: Greatest distances of an ordinary text from its language.
 MAX_CLASS_DISTANCE, MAX_WORD_DISTANCE = 0.15, 0.24
-#: A language needs this share of the documents to have a reference.
-LEAST_LANGUAGE_SHARE = 0.001
+#: A language needs so many documents for a steady mean, however large the corpus is.
+LEAST_LANGUAGE_DOCS = 50
 
 SYMBOL = "[#*$%&|<>]"
 #: The six commonest function words of English, German, French and Spanish.
@@ -117,8 +119,8 @@ def language_references(measures: DataFrame) -> DataFrame:
     means = [F.array(*[F.avg(F.col(name)[i]) for i in range(n)]).alias(name) for name, n in bins.items()]
     judged = measures.where(~F.col("base_failed") & F.col("lang").isNotNull())
     languages = judged.groupBy("lang").agg(F.count("*").alias("n"), *means)
-    every = languages.agg(F.collect_list(F.struct("n", "classes", "words")).alias("all"), F.sum("n").alias("total"))
-    return every.select(F.filter("all", lambda x: x["n"] >= LEAST_LANGUAGE_SHARE * F.col("total")).alias("references"))
+    steady = languages.where(F.col("n") >= LEAST_LANGUAGE_DOCS)
+    return steady.agg(F.collect_list(F.struct("lang", "classes", "words")).alias("references"))
 
 
 def quality_verdicts(docs: DataFrame) -> DataFrame:
@@ -128,7 +130,8 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     n_repeat_words, base_failed`` (fewer than MIN_WORDS words, or over
     MAX_REPEAT_PERCENT % of them in repeated windows), ``kept``,
     ``class_distance`` and ``word_distance``. Null texts have no words and
-    fail. Where no language has a reference, the basic rules alone decide.
+    fail. The basic rules alone decide on documents whose language has no
+    reference, and on all where no language has one.
     """
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     measures = stored(
@@ -143,16 +146,15 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     nearest = lambda name: F.array_min(
         F.transform("references", lambda reference: js_distance(F.col(name), reference[name]))
     )
+    unknown = F.col("lang").isNotNull() & ~F.exists("references", lambda reference: reference["lang"] == F.col("lang"))
+    near = (F.coalesce("class_distance", F.lit(0.0)) <= MAX_CLASS_DISTANCE) & (
+        F.coalesce("word_distance", F.lit(0.0)) <= MAX_WORD_DISTANCE
+    )
     return (
         measures.join(references)
         .withColumn("class_distance", nearest("classes"))
         .withColumn("word_distance", nearest("words"))
-        .withColumn(
-            "kept",
-            ~F.col("base_failed")
-            & (F.coalesce("class_distance", F.lit(0.0)) <= MAX_CLASS_DISTANCE)
-            & (F.coalesce("word_distance", F.lit(0.0)) <= MAX_WORD_DISTANCE),
-        )
+        .withColumn("kept", ~F.col("base_failed") & (unknown | near))
         .select(
             "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
             "base_failed", "kept", "class_distance", "word_distance",

@@ -99,6 +99,15 @@ def test_items_are_found_anywhere_in_a_document(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(80)}
 
 
+def test_ordinary_texts_of_a_rare_language_are_kept(spark):
+    rand = random.Random(8)
+    english = lambda: " ".join(f"{rand.choice(['the', 'of', 'and'])} word{rand.randrange(10**6)}" for _ in range(40))
+    rare = lambda: " ".join(f"sana{rand.randrange(10**6)}" for _ in range(80))
+    rows = [(i, english(), "en") for i in range(1100)] + [(2000, rare(), "fi"), (2001, "sana " * 80, "fi"), (2002, rare(), "en")]
+    verdicts = quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, lang string")).where("doc_id >= 2000")
+    assert {r.doc_id: r.kept for r in verdicts.collect()} == {2000: True, 2001: False, 2002: False}
+
+
 def test_quality_counts_equal_plain_python(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     odd = spark.createDataFrame([(-1, None), (-2, ""), (-3, "a b c a b c"), (-4, " \n\x0b x y \n# x y \n\n"), (-5, "a a a a")], "doc_id long, text string")
