@@ -38,8 +38,8 @@ def question_and_answer(benchmark: DataFrame) -> DataFrame:
 
 
 def repeated_line_classes(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines that repeat, exactly or within two edits, with the class each belongs to."""
-    return repeated_lines(read_folder_table(spark, folder, "documents"))
+    """Lines of any length that repeat, exactly or within two edits, with the class each belongs to."""
+    return repeated_lines(read_folder_table(spark, folder, "documents"), min_chars=1)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

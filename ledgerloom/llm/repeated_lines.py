@@ -29,10 +29,10 @@ STEP = 32
 
 
 def lines_of(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
-    """Lines of at least ``min_chars`` code points: ``doc_id, line_no`` from 0, ``id`` (hash), ``line``."""
+    """Lines of at least ``min_chars`` code points that are not blank: ``doc_id, line_no`` from 0, ``id`` (hash), ``line``."""
     return (
         docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .where(F.length("line") >= min_chars)
+        .where((F.length("line") >= min_chars) & F.col("line").rlike(r"\S"))
         .select("doc_id", "line_no", F.xxhash64("line").alias("id"), "line")
     )
 
@@ -44,14 +44,13 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHA
     lines first occurs, in order of doc_id and line number), ``similar`` (the
     class holds different texts) and ``first`` (this row is that first
     occurrence). Lines are split at ``\\n`` and compared as they are; those of
-    under ``min_chars`` code points are too short to count as repeated. Null
-    and empty texts have no lines.
+    under ``min_chars`` code points and blank ones do not count. Lines of up to
+    twice ``edits`` code points have no segments to meet under and repeat only
+    exactly. Null and empty texts have no lines.
     """
-    if min_chars <= 2 * edits:
-        raise ValueError("lines must be longer than twice the number of edits")
     lines = lines_of(docs, min_chars)
     segments = "key long, id long, size long"
-    keys = lines.select("id", "line").mapInArrow(lambda batches: _segment_keys(batches, edits), segments)
+    keys = lines.where(F.length("line") > 2 * edits).select("id", "line").mapInArrow(lambda batches: _segment_keys(batches, edits), segments)
     # Lines that meet no other line under any segment go before anything is grouped.
     keys = keys.repartition("key").sortWithinPartitions("key", "id").mapInArrow(_shared_keys, segments)
     wanted = stored(keys, "shared-segments")
