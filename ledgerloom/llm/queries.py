@@ -28,12 +28,18 @@ def held_out(folds: int, fold: int) -> Column:
 
 
 def question_and_answer(benchmark: DataFrame) -> DataFrame:
-    """Test items split into question and answer: the last sentence is the answer."""
+    """Test items split into question and answer: the last sentence is the answer.
+
+    An item of one sentence is a question without an answer, so that the order
+    of its words counts.
+    """
     parts = r"(?s)^(.*?)([^.!?\n]*[.!?]?\s*)$"
+    question, answer = (F.regexp_extract("text", parts, i) for i in (1, 2))
+    several = question.rlike(r"[\p{L}\p{N}]")
     return benchmark.select(
         F.col("item_id").cast("long").alias("item_id"),
-        F.regexp_extract("text", parts, 1).alias("question"),
-        F.regexp_extract("text", parts, 2).alias("answer"),
+        F.when(several, question).otherwise(F.col("text")).alias("question"),
+        F.when(several, answer).otherwise("").alias("answer"),
     )
 
 

@@ -99,6 +99,16 @@ def test_items_are_found_anywhere_in_a_document(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(80)}
 
 
+def test_an_item_of_one_sentence_is_found_by_its_order_of_words(spark):
+    item = "What is the capital of France?"
+    other = [f"Item {i} asks for number {i * 7}. It is {i}." for i in range(20)]
+    items = spark.createDataFrame(list(enumerate([item, *other])), "item_id long, text string")
+    texts = ["France is a country. The capital, what else, is of course Paris.", f"Quiz: {item} Paris."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = contaminated(docs, queries.question_and_answer(items)).collect()
+    assert [(r.doc_id, r.item_id) for r in found] == [(1, 0)]
+
+
 def test_ordinary_texts_of_a_rare_language_are_kept(spark):
     rand = random.Random(8)
     english = lambda: " ".join(f"{rand.choice(['the', 'of', 'and'])} word{rand.randrange(10**6)}" for _ in range(40))
