@@ -6,7 +6,8 @@ link lists. The ratios are smoothed along the page with a Gaussian, blocks
 above one standard deviation are taken as content, and the regions (articles
 or innermost divisions) that hold them are kept whole, short paragraphs
 included. Parts that name themselves as something else, by tag or by class or
-id, are left out from the start.
+id, are left out before. A class or id does not count if the element holds the
+page's ``main`` or an article: it names the layout then, as in "has-sidebar".
 """
 
 from __future__ import annotations
@@ -45,38 +46,59 @@ class PageBlocks(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        #: Open elements that matter: tag, whether text in them is left out, and the region they belong to.
-        self.open: list[tuple[str, bool, int]] = [("", False, 0)]
-        self.blocks: list[tuple[str, int, int]] = []
-        self.pieces: list[str] = []
+        #: Open elements that matter: tag, whether text in them is left out, the region they belong to, and
+        #: the elements around them, by number, that a class or id names as something else.
+        self.open: list[tuple[str, bool, int, frozenset[int]]] = [("", False, 0, frozenset())]
+        self.found: list[tuple[list[tuple[str, frozenset[int]]], int, int]] = []
+        self.pieces: list[tuple[str, frozenset[int]]] = []
         self.tags = 1
         self.regions = 0
+        self.named = 0
+        self.layout: set[int] = set()
 
     def finish_block(self) -> None:
-        text = " ".join("".join(self.pieces).split())
-        if text:
-            self.blocks.append((text, self.tags, self.open[-1][2]))
+        if any(not piece.isspace() for piece, _ in self.pieces):
+            self.found.append((self.pieces, self.tags, self.open[-1][2]))
             self.tags = 1
         self.pieces = []
 
+    def blocks(self) -> list[tuple[str, int, int]]:
+        """Blocks of the whole page; tags of those left out count for the next one."""
+        blocks, before = [], 0
+        for pieces, tags, region in self.found:
+            text = " ".join("".join(piece for piece, names in pieces if names <= self.layout).split())
+            if text:
+                blocks.append((text, tags + before, region))
+                before = 0
+            else:
+                before += tags - 1
+        return blocks
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
         if tag in BLOCK_TAGS:
             self.finish_block()
         elif tag == "br":
-            self.pieces.append(" ")
+            self.pieces.append((" ", frozenset()))
         if tag in VOID_TAGS:
             return
         names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
         other = tag in OTHER_TAGS or any(name == "hidden" for name, _ in attrs)
-        other = other or bool(names and tag not in ("html", "body", "main") and OTHER_NAMES.search(names))
-        if other or tag in REGION_TAGS or tag == self.open[-1][0]:
-            _, skipped, region = self.open[-1]
-            inside = any(t in ("article", "main") for t, _, _ in self.open)
+        named = bool(names and tag not in ("html", "body", "main") and OTHER_NAMES.search(names))
+        if other or named or tag in REGION_TAGS or tag == self.open[-1][0]:
+            _, skipped, region, around = self.open[-1]
+            if named:
+                self.named += 1
+                around |= {self.named}
+            elif tag == "main" or tag == "article" and all(t != "article" for t, *_ in self.open):
+                # An article within an article is a comment on it or a related one.
+                if not (skipped or other):
+                    self.layout |= around
+            inside = any(t in ("article", "main") for t, *_ in self.open)
             if tag in REGION_TAGS and not inside:
                 self.regions += 1
                 region = self.regions
-            self.open.append((tag, skipped or other, region))
+            self.open.append((tag, skipped or other, region, around))
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
@@ -89,7 +111,7 @@ class PageBlocks(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not self.open[-1][1]:
-            self.pieces.append(data)
+            self.pieces.append((data, self.open[-1][3]))
 
 
 def main_text(html: str | None) -> str:
@@ -98,17 +120,18 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     page.finish_block()
-    if not page.blocks:
+    blocks = page.blocks()
+    if not blocks:
         return ""
-    regions = np.array([region for _, _, region in page.blocks])
+    regions = np.array([region for _, _, region in blocks])
     if (regions == regions[0]).all():
-        return "\n".join(text for text, _, _ in page.blocks)
-    ratios = np.array([len(text) / tags for text, tags, _ in page.blocks])
+        return "\n".join(text for text, _, _ in blocks)
+    ratios = np.array([len(text) / tags for text, tags, _ in blocks])
     reach = np.arange(-3, 4)
     weights = np.exp(-0.5 * (reach / SMOOTHING) ** 2)
     smooth = np.convolve(np.pad(ratios, 3), weights, "valid") / np.convolve(np.pad(np.ones(len(ratios)), 3), weights, "valid")
     chosen = regions[smooth >= min(smooth.std(), smooth.max())]
-    return "\n".join(text for (text, _, _), keep in zip(page.blocks, np.isin(regions, chosen), strict=True) if keep)
+    return "\n".join(text for (text, _, _), keep in zip(blocks, np.isin(regions, chosen), strict=True) if keep)
 
 
 def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
