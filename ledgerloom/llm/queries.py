@@ -17,8 +17,10 @@ from ledgerloom.llm.divergence import quality_verdicts
 from ledgerloom.llm.language import languages
 from ledgerloom.llm.main_text import page_texts
 from ledgerloom.llm.near_duplicates import near_duplicates
+from ledgerloom.llm.ranked_search import best_documents
 from ledgerloom.llm.repeated_lines import repeated_lines
 from ledgerloom.llm.toxicity import toxicity
+from ledgerloom.llm.vector_codes import compressed
 from ledgerloom.sources.tables import read_folder_table
 
 
@@ -91,3 +93,13 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality counts and verdict of every document."""
     return quality_verdicts(read_folder_table(spark, folder, "documents"))
+
+
+def benchmark_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that score highest for every test item."""
+    return best_documents(*(read_folder_table(spark, folder, name) for name in ("documents", "benchmark")))
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Short codes of all embeddings, with their errors."""
+    return compressed(read_folder_table(spark, folder, "embeddings"))
