@@ -19,6 +19,7 @@ from ledgerloom.llm.main_text import page_texts
 from ledgerloom.llm.near_duplicates import near_duplicates
 from ledgerloom.llm.ranked_search import best_documents
 from ledgerloom.llm.repeated_lines import repeated_lines
+from ledgerloom.llm.suffix_tree import text_probabilities
 from ledgerloom.llm.toxicity import toxicity
 from ledgerloom.llm.vector_codes import compressed
 from ledgerloom.sources.tables import read_folder_table
@@ -103,3 +104,10 @@ def benchmark_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Short codes of all embeddings, with their errors."""
     return compressed(read_folder_table(spark, folder, "embeddings"))
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of every document; a fifth of them is held out from learning."""
+    held = held_out(5, 1)
+    found = text_probabilities(read_folder_table(spark, folder, "documents"), ~held)
+    return found.select("doc_id", held.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
