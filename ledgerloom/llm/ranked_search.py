@@ -163,7 +163,7 @@ def _vectors(docs: DataFrame, place: dict[bytes, int]) -> DataFrame:
     return docs.mapInArrow(count, "doc_id long, n long, terms array<int>, counts array<long>")
 
 
-def _having(vectors: DataFrame, size: int) -> np.ndarray:
+def documents_having(vectors: DataFrame, size: int) -> np.ndarray:
     """Number of documents that hold each term, added up in every task first."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -238,7 +238,7 @@ def best_documents(docs: DataFrame, items: DataFrame, k: int = 20) -> DataFrame:
         n_docs, n_terms = vectors.agg(F.count("*"), F.sum("n")).first()
         if not n_docs or not group:
             continue
-        weights = np.array([math.floor(1000 * math.log((2 * n_docs + 2) / (2 * df + 1))) for df in _having(vectors, len(place)).tolist()])
+        weights = np.array([math.floor(1000 * math.log((2 * n_docs + 2) / (2 * df + 1))) for df in documents_having(vectors, len(place)).tolist()])
         queries = [(item, np.array([place[t] for t in terms]), np.array(list(terms.values()))) for item, terms in group]
         shared = docs.sparkSession.sparkContext.broadcast((weights, queries))
         found = found.union(vectors.mapInArrow(_searcher(shared, n_docs, n_terms, k), schema))

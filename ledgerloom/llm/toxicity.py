@@ -2,13 +2,15 @@
 
 Documents and labelled examples are TF-IDF vectors over the terms that tell
 toxic examples from others, whichever of the two have them more often: words,
-and word beginnings that stand for inflected forms. The examples most similar by cosine vote on a document, each as much as
-it is similar, and are named as evidence.
+and word beginnings that stand for inflected forms. The examples most similar
+by cosine vote on a document, each as much as it is similar, and are named as
+evidence. How often examples with such a vote are toxic, each judged by the
+others, turns votes into probabilities.
 
 Examples are searched through an inverted index in blocks. The greatest weight
-of each term in a block bounds the similarity of every example in it, so
-blocks are read in order of their bounds until the best examples found cannot
-be beaten. The result is the exact list of nearest examples.
+of each term in a block bounds the similarity of every example in it, so blocks
+that cannot hold one of the nearest are skipped. All examples as similar as the
+last of the nearest vote too, so their order decides nothing.
 """
 
 from __future__ import annotations
@@ -22,13 +24,16 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.ranked_search import documents_having
 from ledgerloom.llm.storage import stored
 
-#: Bounds of what is fitted: labelled examples and terms.
-MAX_EXAMPLES, MAX_TERMS = 20_000, 2_000
+#: Bound of what is fitted: labelled examples.
+MAX_EXAMPLES = 20_000
 STEMS = (4, 5)
 LEAST_EXAMPLES, LEAST_CHI2 = 4, 30.0
-NEIGHBOURS, EVIDENCE, BLOCK = 15, 3, 64
+NEIGHBOURS, EVIDENCE, BLOCK = 15, 3, 256
+#: Blocks that are read before the others are held against what they gave.
+FIRST_BLOCKS = 4
 #: Weight of the vote that stands for the share of toxic examples without any term.
 PRIOR_VOTE = 0.1
 
@@ -64,11 +69,12 @@ def _term_labels(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def telling_terms(examples: DataFrame) -> list[str]:
-    """Terms that depend most on the label, at most MAX_TERMS.
+    """Terms that depend on the label.
 
     The chi-squared statistic of term and label treats both labels alike, so it
-    works at any share of toxic examples.
+    works at any share of toxic examples. Copies of a text are one observation.
     """
+    examples = examples.dropDuplicates(["text", "toxic"])
     total, toxic = examples.agg(F.count("*"), F.sum("toxic")).first()
     if not toxic or toxic == total:
         return []
@@ -82,62 +88,106 @@ def telling_terms(examples: DataFrame) -> list[str]:
         .where((F.col("n") >= LEAST_EXAMPLES) & (F.col("n") < total))
         .withColumn("chi2", (F.col("n_toxic") - expected) ** 2 / (expected * (1 - rate) * (1 - F.col("n") / total)))
         .where(F.col("chi2") >= LEAST_CHI2)
-        .orderBy(F.desc("chi2"), "term")
-        .limit(MAX_TERMS)
+        .orderBy("term")
         .collect()
     ]
 
 
 class ExampleIndex:
-    """Labelled examples by term, in blocks with the greatest weight of each term."""
+    """Labelled examples by term, in blocks with the greatest weight of each term.
+
+    Examples with equal terms and counts are one entry with several votes.
+    """
 
     def __init__(self, examples: pd.DataFrame, idf: np.ndarray):
         self.idf = idf
-        vectors = [self.vector(t, n) for t, n in zip(examples["terms"], examples["counts"], strict=True)]
-        known = [i for i, (terms, _) in enumerate(vectors) if len(terms)]
+        entries: dict[tuple, list[tuple[int, int]]] = {}
+        for terms, counts, label, doc in zip(examples["terms"], examples["counts"], examples["toxic"], examples["doc_id"], strict=True):
+            entries.setdefault((tuple(terms), tuple(counts)), []).append((int(label), int(doc)))
+        rest = entries.pop(((), ()), [])
+        self.base = (sum(label for label, _ in rest) + 0.5) / (len(rest) + 10)
+        vectors = {key: self.vector(*key) for key in entries}
         # Examples with the same leading terms share blocks, which keeps the bounds tight.
-        known.sort(key=lambda i: (tuple(vectors[i][0][np.argsort(-vectors[i][1])][:3]), examples["doc_id"].iloc[i]))
-        rest = np.delete(examples["toxic"].to_numpy(), known)
-        self.base = float((rest.sum() + 0.5) / (len(rest) + 10))
-        self.ids = examples["doc_id"].to_numpy()[known]
-        self.toxic = examples["toxic"].to_numpy(dtype=float)[known]
-        self.blocks = -(-len(known) // BLOCK)
-        self.top = np.zeros((len(idf), self.blocks))
-        self.postings: dict[tuple[int, int], tuple[list[int], list[float]]] = {}
-        for place, i in enumerate(known):
-            for term, weight in zip(*vectors[i], strict=True):
-                at, weights = self.postings.setdefault((int(term), place // BLOCK), ([], []))
-                at.append(place % BLOCK)
-                weights.append(float(weight))
-                self.top[term, place // BLOCK] = max(self.top[term, place // BLOCK], weight)
+        known = sorted(entries, key=lambda key: (tuple(vectors[key][0][np.argsort(-vectors[key][1], kind="stable")][:3]), key))
+        self.place = {key: i for i, key in enumerate(known)}
+        self.n = np.array([len(entries[key]) for key in known], dtype=float)
+        self.n_toxic = np.array([sum(label for label, _ in entries[key]) for key in known], dtype=float)
+        self.ids = [sorted(doc for _, doc in entries[key])[:EVIDENCE] for key in known]
+        size = [len(terms) for terms, _ in known]
+        entry = np.repeat(np.arange(len(known)), size)
+        term = np.array([t for terms, _ in known for t in terms], dtype=np.int64)
+        weight = np.concatenate([np.zeros(0), *(vectors[key][1] for key in known)])
+        order = np.argsort(term, kind="stable")
+        self.entry, self.weight = entry[order], weight[order]
+        self.starts = np.searchsorted(term[order], np.arange(len(idf) + 1))
+        self.top = np.zeros((len(idf), len(known) // BLOCK + 1), dtype=np.float32)
+        np.maximum.at(self.top, (term, entry // BLOCK), weight)
+        self.calibration = (0.0, 1.0)
 
     def vector(self, terms, counts) -> tuple[np.ndarray, np.ndarray]:
         terms = np.asarray(terms, dtype=np.int64)
         weights = (1 + np.log(np.asarray(counts, dtype=float))) * self.idf[terms]
         return terms, weights / np.sqrt((weights**2).sum()) if len(terms) else weights
 
-    def nearest(self, terms, counts, k: int = NEIGHBOURS) -> list[tuple[float, int]]:
-        """The k most similar examples as (similarity, place), most similar first, then by id."""
+    def nearest(self, terms, counts, without: int | None = None, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
+        """Entries with the k most similar examples and all as similar as the last of them, most similar first.
+
+        ``without`` names an entry that has one example less.
+        """
         terms, weights = self.vector(terms, counts)
+        at = np.concatenate([np.zeros(0, dtype=np.int64), *(np.arange(self.starts[t], self.starts[t + 1]) for t in terms)])
+        entry, product = self.entry[at], self.weight[at] * np.repeat(weights, self.starts[terms + 1] - self.starts[terms])
+        n = self.n
+        if without is not None:
+            n = n.copy()
+            n[without] -= 1
         bounds = weights @ self.top[terms]
-        best: list[tuple[float, int]] = []
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(best) == k and bounds[block] < best[-1][0] - 1e-9:
-                break
-            similar = np.zeros(BLOCK)
-            for term, weight in zip(terms.tolist(), weights, strict=True):
-                at, theirs = self.postings.get((term, int(block)), ((), ()))
-                similar[list(at)] += weight * np.array(theirs)
-            found = [(round(float(similar[i]), 9), int(block) * BLOCK + int(i)) for i in np.flatnonzero(similar)]
-            best = sorted(best + found, key=lambda x: (-x[0], self.ids[x[1]]))[:k]
-        return best
-
-    def score(self, terms, counts) -> tuple[float, list[int]]:
-        """Probability of toxic, and the ids of the nearest examples."""
-        best = self.nearest(terms, counts) if len(terms) and self.blocks else []
-        votes = sum(s * self.toxic[i] for s, i in best)
-        share = (votes + PRIOR_VOTE * self.base) / (sum(s for s, _ in best) + PRIOR_VOTE)
-        return share, [int(self.ids[i]) for _, i in best[:EVIDENCE]]
+        reads = np.zeros(len(bounds), dtype=bool)
+        reads[np.argsort(-bounds, kind="stable")[:FIRST_BLOCKS]] = True
+        last = 0.0
+        for _ in range(2):
+            wanted = reads[entry // BLOCK]
+            similar = np.round(np.bincount(entry[wanted], product[wanted], minlength=len(n)), 6)
+            found = np.flatnonzero((similar > 0) & (n > 0))
+            found = found[np.argsort(-similar[found], kind="stable")]
+            enough = np.searchsorted(np.cumsum(n[found]), k)
+            last = similar[found[enough]] if enough < len(found) else 0.0
+            reads = bounds >= last - 1e-5
+        found = found[similar[found] >= last]
+        return found, similar[found]
+
+    def vote(self, terms, counts, label: int | None = None) -> tuple[float, list[int]]:
+        """Share of toxic among the nearest examples, and their ids; for an example with its label, among the others."""
+        own = None if label is None else self.place.get((tuple(terms), tuple(counts)))
+        found, similar = self.nearest(terms, counts, own) if len(terms) and len(self.n) else (np.zeros(0, dtype=int), np.zeros(0))
+        n, n_toxic = self.n[found], self.n_toxic[found]
+        if own is not None:
+            n, n_toxic = n - (found == own), n_toxic - label * (found == own)
+        share = (similar @ n_toxic + PRIOR_VOTE * self.base) / (similar @ n + PRIOR_VOTE)
+        return float(share), [doc for i in found[:EVIDENCE] for doc in self.ids[i]][:EVIDENCE]
+
+    def probability(self, share: np.ndarray) -> np.ndarray:
+        shift, slope = self.calibration
+        return 1 / (1 + np.exp(-(shift + slope * _logit(share))))
+
+
+def _logit(share: np.ndarray) -> np.ndarray:
+    share = np.clip(share, 1e-4, 1 - 1e-4)
+    return np.log(share / (1 - share))
+
+
+def calibrated(shares: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+    """Shift and slope on the scale of log-odds that turn votes into the probability of the label."""
+    x = np.column_stack([np.ones(len(shares)), _logit(shares)])
+    # A slight pull towards leaving votes as they are keeps perfect votes finite.
+    start, pull = np.array([0.0, 1.0]), np.array([1.0, 1.0])
+    fit = start.copy()
+    for _ in range(25):
+        p = 1 / (1 + np.exp(-np.clip(x @ fit, -30, 30)))
+        slope = x.T @ (labels - p) - pull * (fit - start)
+        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(pull), slope)
+        fit += np.clip(step, -1, 1)
+    return float(fit[0]), float(max(fit[1], 0.1))
 
 
 def toxicity(docs: DataFrame, labels: DataFrame, may_learn: Column) -> DataFrame:
@@ -145,15 +195,18 @@ def toxicity(docs: DataFrame, labels: DataFrame, may_learn: Column) -> DataFrame
 
     ``labels`` has ``doc_id, toxic`` (0 or 1); only documents where
     ``may_learn`` holds serve as examples, MAX_EXAMPLES at most, chosen by a
-    hash of their id. Scores run from 0 to 1, and ``predicted`` is 1 from 0.5.
-    ``evidence`` has the ids of the nearest examples. A text without any
+    hash of their text. Scores run from 0 to 1, and ``predicted`` is 1 from 0.5.
+    ``evidence`` has the ids of the nearest examples; ids decide nothing else. A text without any
     telling term (null and empty ones too) has no neighbour and gets the share
     of toxic among such examples. Without toxic examples every score is low.
     Each row is scored on its own, repeated ids included.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     labels = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    chosen = labels.where(may_learn).orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_EXAMPLES)
+    digest = F.xxhash64(F.coalesce("text", F.lit("")))
+    labelled = docs.join(labels.where(may_learn), "doc_id")
+    chosen = stored(labelled.select("doc_id", "toxic", digest.alias("digest")).distinct().orderBy("digest", "toxic").limit(MAX_EXAMPLES), "chosen-examples")
+    chosen = chosen.select("doc_id", "toxic").distinct()
     examples = stored(docs.join(F.broadcast(chosen), "doc_id"), "labelled-examples")
     terms = telling_terms(examples)
     place = {term: i for i, term in enumerate(terms)}
@@ -167,10 +220,19 @@ def toxicity(docs: DataFrame, labels: DataFrame, may_learn: Column) -> DataFrame
             )
 
     vectors = stored(docs.mapInPandas(known_terms, "doc_id long, terms array<int>, counts array<int>"), "term-vectors")
-    having = {r.term: r.n for r in vectors.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n")).collect()}
-    idf = 1 + np.log((1 + vectors.count()) / (1 + np.array([having.get(i, 0) for i in range(len(terms))], dtype=float)))
-    labelled = vectors.join(F.broadcast(chosen), "doc_id").toPandas()
-    index = docs.sparkSession.sparkContext.broadcast(ExampleIndex(labelled, idf))
+    idf = 1 + np.log((1 + vectors.count()) / (1 + documents_having(vectors, len(terms))))
+    index = ExampleIndex(vectors.join(F.broadcast(chosen), "doc_id").toPandas(), idf)
+    spark = docs.sparkSession
+    plain = spark.sparkContext.broadcast(index)
+
+    def judged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            shares = [plain.value.vote(t, n, label)[0] for t, n, label in zip(batch["terms"], batch["counts"], batch["toxic"], strict=True)]
+            yield pd.DataFrame({"share": np.array(shares, dtype=float), "toxic": batch["toxic"]})
+
+    votes = vectors.join(F.broadcast(chosen), "doc_id").mapInPandas(judged, "share double, toxic int").toPandas()
+    index.calibration = calibrated(votes["share"].to_numpy(), votes["toxic"].to_numpy())
+    fitted = spark.sparkContext.broadcast(index)
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -179,9 +241,9 @@ def toxicity(docs: DataFrame, labels: DataFrame, may_learn: Column) -> DataFrame
             for t, n in zip(batch["terms"], batch["counts"], strict=True):
                 key = (tuple(t), tuple(n))
                 if key not in seen:
-                    seen[key] = index.value.score(t, n)
+                    seen[key] = fitted.value.vote(t, n)
                 results.append(seen[key])
-            score = np.array([s for s, _ in results], dtype=float)
+            score = fitted.value.probability(np.array([s for s, _ in results], dtype=float))
             yield pd.DataFrame(
                 {"doc_id": batch["doc_id"], "score": score, "predicted": (score >= 0.5).astype(int), "evidence": [e for _, e in results]}
             )

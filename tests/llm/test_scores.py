@@ -10,28 +10,57 @@ from ledgerloom.llm import queries
 from ledgerloom.llm.decontamination import contaminated
 from ledgerloom.llm.divergence import quality_verdicts
 from ledgerloom.llm.language import Network, languages
-from ledgerloom.llm.toxicity import ExampleIndex, toxicity
+from ledgerloom.llm.toxicity import ExampleIndex, calibrated, toxicity
 
 
 def test_nearest_examples_equal_a_full_scan():
     import pandas as pd
 
     rand = random.Random(1)
-    vectors = [{rand.randrange(40): rand.randint(1, 5) for _ in range(rand.randint(0, 6))} for _ in range(500)]
-    examples = pd.DataFrame(
-        {"doc_id": range(500), "terms": [list(v) for v in vectors], "counts": [list(v.values()) for v in vectors], "toxic": [i % 2 for i in range(500)]}
-    )
-    idf = np.linspace(1, 5, 40)
-    index = ExampleIndex(examples, idf)
-    dense = np.zeros((500, 40))
+    vectors = [{rand.randrange(40): rand.randint(1, 2) for _ in range(rand.randint(0, 4))} for _ in range(3000)]
+    vectors = [dict(sorted(v.items())) for v in vectors]
+    labels = [i % 2 for i in range(3000)]
+    examples = pd.DataFrame({"doc_id": range(3000), "terms": [list(v) for v in vectors], "counts": [list(v.values()) for v in vectors], "toxic": labels})
+    index = ExampleIndex(examples, np.linspace(1, 5, 40))
+    assert index.top.shape[1] > 4
+    dense = np.zeros((3000, 40))
     for i, v in enumerate(vectors):
         terms, weights = index.vector(list(v), list(v.values()))
         dense[i, terms] = weights
-    for i in range(0, 500, 7):
+    for i in range(0, 3000, 17):
         if vectors[i]:
-            similar = np.round(dense @ dense[i], 9)
-            want = sorted((j for j in range(500) if similar[j] > 0), key=lambda j: (-similar[j], j))[:15]
-            assert [index.ids[place] for _, place in index.nearest(list(vectors[i]), list(vectors[i].values()))] == want
+            similar = np.round(dense @ dense[i], 6)
+            last = max(np.sort(similar)[-15], 1e-6)
+            found, theirs = index.nearest(list(vectors[i]), list(vectors[i].values()))
+            assert index.n[found].sum() == (similar >= last).sum()
+            assert (theirs * index.n[found]).sum() == pytest.approx(similar[similar >= last].sum())
+            assert (theirs * index.n_toxic[found]).sum() == pytest.approx(similar[(similar >= last) & (np.array(labels) == 1)].sum())
+
+
+def test_ids_decide_no_score(spark):
+    # All texts and labels here are made up for the test.
+    rand = random.Random(5)
+    told = {0: ["thanks", "lovely"], 1: ["idiot", "moron"]}
+    texts = [(f"{rand.choice(told[i % 3 // 2])} {rand.choice(['it', 'was', 'so'])}", i % 3 // 2) for i in range(240)]
+    texts += [("idiot lovely", i % 2) for i in range(40)]
+    scores = []
+    for order in (list(range(280)), rand.sample(range(10_000), 280)):
+        docs = spark.createDataFrame([(order[i], text) for i, (text, _) in enumerate(texts)], "doc_id long, text string")
+        labels = spark.createDataFrame([(order[i], label) for i, (_, label) in enumerate(texts)], "doc_id long, toxic int")
+        found = {r.doc_id: r.score for r in toxicity(docs, labels, F.lit(True)).collect()}
+        scores.append([round(found[order[i]], 9) for i in range(280)])
+    assert scores[0] == scores[1]
+    assert scores[0][-1] == pytest.approx(0.5, abs=0.25)
+
+
+def test_votes_become_probabilities():
+    rand = np.random.default_rng(1)
+    shares = rand.choice([0.05, 0.3, 0.6, 0.95], 20_000)
+    odds = np.exp(-1 + 0.5 * np.log(shares / (1 - shares)))
+    shift, slope = calibrated(shares, (rand.random(20_000) < odds / (1 + odds)).astype(float))
+    assert (shift, slope) == (pytest.approx(-1, abs=0.1), pytest.approx(0.5, abs=0.05))
+    assert all(np.isfinite(calibrated(np.array([0.01, 0.99] * 9), np.array([0, 1] * 9))))
+    assert calibrated(np.zeros(0), np.zeros(0)) == (0.0, 1.0)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, ""), (3, "fine words"), (3, "fine words")]])
