@@ -3,8 +3,8 @@
 The test items form a BM25 index, and every passage of every document is a
 query against it. An item is reported if a passage reaches ``MASS`` of the
 score that the item's own text gets, and the passage also holds ``OVERLAP`` of
-the question's five-word shingles (of its words, if it has fewer than five) and
-of the answer's words. All impacts in the index are
+the question's five-word shingles (the whole question, if it has fewer than
+five words) and of the answer's words. All impacts in the index are
 divided by their item's threshold, so "above threshold" is a sum of 1.
 
 The search skips what cannot get there. For each term the index keeps the
@@ -42,10 +42,8 @@ class ItemIndex:
         self.items = items["item_id"].to_numpy()
         question, answer = items["question"].fillna(""), items["answer"].fillna("")
         self.question, self.answer = _parts(question, 5), _parts(answer, 1)
-        self.brief_question = [
-            words if len(shingles_in_order(pa.array([text], pa.large_string()), size=1)[1]) < 5 else None
-            for words, text in zip(_parts(question, 1), question, strict=True)
-        ]
+        n_words = np.concatenate([s.n_words for s in shingle_sets(pa.array(question, pa.large_string()), size=1)])
+        self.question_size = np.clip(n_words, 1, 5)
         sets = list(shingle_sets(pa.array(question + " " + answer, pa.large_string()), size=1))
         item = np.concatenate([s.rows + s.first_row for s in sets])
         count = np.concatenate([s.counts for s in sets])
@@ -113,7 +111,7 @@ def contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def _groups(items: pd.DataFrame) -> Iterator[pd.DataFrame]:
-    chars = items["question"].str.len().fillna(0) + items["answer"].str.len().fillna(0)
+    chars = sum(items[part].fillna("").str.len() for part in ("question", "answer"))
     for _, group in items.groupby((chars.cumsum() // GROUP_CHARS).astype(int)):
         if (group["question"].fillna("") + group["answer"].fillna("")).str.contains(r"\w").any():
             yield group.reset_index(drop=True)
@@ -140,16 +138,15 @@ def _search(batches: Iterator[pa.RecordBatch], index: ItemIndex) -> Iterator[pa.
 def _matches(text: pa.Array, index: ItemIndex) -> Iterator[tuple[int, float, float, float, int]]:
     """Items in one text. Passages of twice the longest item, half overlapping, hold every item whole."""
     words = shingles_in_order(text, size=1)[1]
-    terms, shingles = index.terms(words), shingles_in_order(text)[1]
+    terms, shingles = index.terms(words), {}
     for start in range(0, len(words), index.longest):
         stop = start + 2 * index.longest
         known = np.unique(terms[start:stop])
         for i, score in index.above_threshold(known[known >= 0]):
-            brief = index.brief_question[i]
-            if brief is None:
-                question = _share(index.question[i], shingles[start : max(stop - 4, start + 1)])
-            else:
-                question = _share(brief, words[start:stop])
+            size = int(index.question_size[i])
+            if size not in shingles:
+                shingles[size] = shingles_in_order(text, size)[1]
+            question = _share(index.question[i], shingles[size][start : max(stop - size + 1, start + 1)])
             answer = _share(index.answer[i], words[start:stop])
             if min(question, answer) >= OVERLAP:
                 yield int(index.items[i]), min(score * MASS, 1.0), question, answer, start

@@ -29,8 +29,6 @@ PIECE = 24
 CHUNK = 2048
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
-
 
 def _byte_rows(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Words as rows of bytes padded with 0, and their lengths."""
@@ -211,7 +209,7 @@ def languages(docs: DataFrame, may_learn: Column) -> DataFrame:
                 batch = whole.iloc[start : start + 500]
                 found = [pieces_of(text) for text in batch["text"]]
                 n_words = np.fromiter(map(len, found), np.int64, len(found))
-                known = np.array([bool(text and _LETTER.search(text)) for text in batch["text"]], dtype=bool)
+                known = np.array([any(map(str.isalpha, text or "")) for text in batch["text"]], dtype=bool)
                 if network is None or not known.any():
                     yield pd.DataFrame({"doc_id": batch["doc_id"], "lang_pred": UNKNOWN, "score": 0.0, "labelled": [{}] * len(batch)})
                     continue

@@ -7,12 +7,14 @@ above one standard deviation are taken as content, and the regions (articles
 or innermost divisions) that hold them are kept whole, short paragraphs
 included. Parts that name themselves as something else, by tag or by class or
 id, are left out before. A class or id does not count if the element holds the
-page's ``main`` or an article: it names the layout then, as in "has-sidebar".
+page's ``main``, an article or all of its text: it names the layout then. Nor
+does that of a heading, which names what stands below it.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -32,9 +34,20 @@ OTHER_TAGS = frozenset(
     "textarea dialog".split()
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
-REGION_TAGS = frozenset("article main section div td body".split())
+REGION_TAGS = frozenset("article main section div table body".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements whose end tag may be missing: what the start of another one ends, and where the search for it stops.
+IMPLIED_ENDS = {
+    "li": ({"li"}, {"ul", "ol", "menu"}),
+    "dt": ({"dt", "dd"}, {"dl"}),
+    "dd": ({"dt", "dd"}, {"dl"}),
+    "tr": ({"tr"}, {"table"}),
+    "td": ({"td", "th"}, {"tr", "table"}),
+    "th": ({"td", "th"}, {"tr", "table"}),
+    "option": ({"option"}, {"select"}),
+}
 OTHER_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|newsletter|"
+    r"(?<!\bhas)(?<!\bno)(?<!\bwith)(?:^|[\s_-])(?:ad|ads|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|newsletter|"
     r"subscribe|comments?|replies|disqus|sidebar|widget|menu|nav\w*|breadcrumbs?|header|masthead|footer|share|sharing|"
     r"social|related|recommended|login|signup|search|pagination|pager|skip)(?:$|[\s_-])",
     re.IGNORECASE,
@@ -55,6 +68,8 @@ class PageBlocks(HTMLParser):
         self.regions = 0
         self.named = 0
         self.layout: set[int] = set()
+        #: How many elements of each tag are open.
+        self.depth: Counter = Counter()
 
     def finish_block(self) -> None:
         if any(not piece.isspace() for piece, _ in self.pieces):
@@ -65,6 +80,8 @@ class PageBlocks(HTMLParser):
     def blocks(self) -> list[tuple[str, int, int]]:
         """Blocks of the whole page; tags of those left out count for the next one."""
         blocks, before = [], 0
+        around = [names - self.layout for pieces, _, _ in self.found for piece, names in pieces if not piece.isspace()]
+        self.layout |= frozenset.intersection(*around) if around else frozenset()
         for pieces, tags, region in self.found:
             text = " ".join("".join(piece for piece, names in pieces if names <= self.layout).split())
             if text:
@@ -74,40 +91,55 @@ class PageBlocks(HTMLParser):
                 before += tags - 1
         return blocks
 
+    def end(self, at: int) -> None:
+        """Close an open element and all within it."""
+        self.depth.subtract(tag for tag, *_ in self.open[at:])
+        del self.open[at:]
+
+    def end_implied(self, tag: str) -> None:
+        """Close the element that the start of this one ends without an end tag."""
+        ended, stops = IMPLIED_ENDS.get(tag, ({"p"}, BLOCK_TAGS))
+        if any(self.depth[t] for t in ended):
+            for at in range(len(self.open) - 1, 0, -1):
+                if self.open[at][0] in ended:
+                    self.end(at)
+                    break
+                if self.open[at][0] in stops:
+                    break
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
         if tag in BLOCK_TAGS:
             self.finish_block()
+            self.end_implied(tag)
         elif tag == "br":
             self.pieces.append((" ", frozenset()))
         if tag in VOID_TAGS:
             return
         names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
         other = tag in OTHER_TAGS or any(name == "hidden" for name, _ in attrs)
-        named = bool(names and tag not in ("html", "body", "main") and OTHER_NAMES.search(names))
-        if other or named or tag in REGION_TAGS or tag == self.open[-1][0]:
+        named = bool(names and tag not in ("html", "body", "main") and tag not in HEADINGS and OTHER_NAMES.search(names))
+        if other or named or tag in BLOCK_TAGS or tag == self.open[-1][0]:
             _, skipped, region, around = self.open[-1]
             if named:
                 self.named += 1
                 around |= {self.named}
-            elif tag == "main" or tag == "article" and all(t != "article" for t, *_ in self.open):
+            elif tag == "main" or tag == "article" and not self.depth["article"]:
                 # An article within an article is a comment on it or a related one.
                 if not (skipped or other):
                     self.layout |= around
-            inside = any(t in ("article", "main") for t, *_ in self.open)
-            if tag in REGION_TAGS and not inside:
+            if tag in REGION_TAGS and not self.depth["article"] and not self.depth["main"]:
                 self.regions += 1
                 region = self.regions
             self.open.append((tag, skipped or other, region, around))
+            self.depth[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
         if tag in BLOCK_TAGS:
             self.finish_block()
-        for at in range(len(self.open) - 1, 0, -1):
-            if self.open[at][0] == tag:
-                del self.open[at:]
-                break
+        if self.depth[tag]:
+            self.end(next(at for at in range(len(self.open) - 1, 0, -1) if self.open[at][0] == tag))
 
     def handle_data(self, data: str) -> None:
         if not self.open[-1][1]:

@@ -19,11 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.linking import Classes, link_buckets, maybe_among
-from ledgerloom.llm.shingles import Powers, mix
+from ledgerloom.llm.shingles import Powers, mix, shingles_in_order
 from ledgerloom.llm.storage import stored
 
 EDITS = 2
 MIN_CHARS = 30
+#: Jaccard similarity of five-word shingles from which a document is a copy of another.
+COPY_SIMILARITY = 0.8
+#: A document that loses less of its text is as like its original as before.
+LEAST_LOSS = 0.1
 #: Columns compared before pairs that differ too much are put aside.
 STEP = 32
 
@@ -85,21 +89,62 @@ def without_repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int =
 
     Rows keep their columns and their other lines, those of under ``min_chars``
     code points included. A document goes only if it loses lines and no line
-    with a letter or digit is left.
+    with a letter or digit is left. Null and empty texts stay as they are.
+
+    A copy of an earlier document that does not go keeps the lines it has from
+    there. Without them, what is left of it could no longer be told to be a
+    copy; whole, it is for a search for near-duplicates to find.
     """
-    repeated = repeated_lines(docs, edits, min_chars).where("not first")
-    drops = repeated.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("line_no").alias("_drop"))
-    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_drop", i))
-    whole = F.col("_drop").isNull()
+    repeated = stored(repeated_lines(docs, edits, min_chars).where("not first").select("doc_id", "line_no", "class_doc"), "later-lines")
+    copies = _copies(docs, repeated).withColumn("copied", F.lit(True))
+    drops = (
+        repeated.join(copies, ["doc_id", "class_doc"], "left")
+        .groupBy(F.col("doc_id").alias("_doc"))
+        .agg(F.collect_set("line_no").alias("_later"), F.collect_set(F.when(F.col("copied").isNull(), F.col("line_no"))).alias("_drop"))
+    )
+    without = lambda dropped: F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains(dropped, i))
+    whole = F.col("_later").isNull()
     return (
         docs.join(drops, F.col("doc_id") == F.col("_doc"), "left")
-        .withColumn("_kept", F.when(~whole, kept))
-        .where(whole | F.exists("_kept", lambda line: line.rlike(r"[\p{L}\p{N}]")))
-        .withColumn("text", F.when(whole, F.col("text")).otherwise(F.array_join("_kept", "\n")))
+        .where(whole | F.exists(without("_later"), lambda line: line.rlike(r"[\p{L}\p{N}]")))
+        .withColumn("text", F.when(whole, F.col("text")).otherwise(F.array_join(without("_drop"), "\n")))
         .select(docs.columns)
     )
 
 
+def _copies(docs: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Documents nearly equal to the earlier one that most of their repeated text is from: ``doc_id, class_doc``."""
+    sizes = lines_of(docs, 1).select("doc_id", "line_no", F.length("line").alias("chars"))
+    shared = repeated.where("class_doc <> doc_id").join(sizes, ["doc_id", "line_no"]).groupBy("doc_id", "class_doc")
+    # One line alone may be a notice that many texts carry.
+    shared = shared.agg(F.sum("chars").alias("shared"), F.count("*").alias("lines")).where("lines > 1")
+    origin = F.max_by(F.struct("class_doc", "shared"), F.struct("shared", -F.col("class_doc")))
+    lengths = docs.groupBy("doc_id").agg(F.max(F.length("text")).alias("chars"))
+    pairs = (
+        shared.groupBy("doc_id")
+        .agg(origin.alias("origin"))
+        .select("doc_id", "origin.*")
+        .join(lengths, "doc_id")
+        .join(lengths.select(F.col("doc_id").alias("class_doc"), F.col("chars").alias("theirs")), "class_doc")
+        .where((F.col("shared") >= LEAST_LOSS * F.col("chars")) & F.col("chars").between(F.col("theirs") / 2, F.col("theirs") * 2))
+        .select("doc_id", "class_doc")
+    )
+    texts = docs.select("doc_id", "text")
+    pairs = pairs.join(texts, "doc_id").join(texts.select(F.col("doc_id").alias("class_doc"), F.col("text").alias("original")), "class_doc")
+    return pairs.select("doc_id", "class_doc", "text", "original").mapInArrow(_alike, "doc_id long, class_doc long").distinct()
+
+
+def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs whose two texts have nearly the same shingles."""
+    for batch in batches:
+        alike = np.zeros(len(batch), dtype=bool)
+        for i in range(len(batch)):
+            one, other = (np.unique(shingles_in_order(batch[name].slice(i, 1))[1]) for name in ("text", "original"))
+            common = len(np.intersect1d(one, other, assume_unique=True))
+            alike[i] = common >= COPY_SIMILARITY * max(len(one) + len(other) - common, 1)
+        yield batch.select(["doc_id", "class_doc"]).filter(pa.array(alike))
+
+
 def _codes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Code points of all lines, a line break behind each, and where each line starts."""
     codes = np.frombuffer("\n".join([*lines, ""]).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)

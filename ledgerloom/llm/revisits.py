@@ -83,7 +83,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         .dropDuplicates(["record_id"])
     )
     responses = known.where("status = 200").select(F.col("record_id").alias("refers_to"), F.col("headers").alias("stored"))
-    validator = lambda name: F.element_at("headers", F.lit(name)) == F.element_at("stored", F.lit(name))
+    # A weak tag, W/"x", and the strong one, "x", are the same version to a revisit.
+    strong = lambda side, name: F.regexp_replace(F.element_at(side, F.lit(name)), r"^\s*W/", "")
+    validator = lambda name: strong("headers", name) == strong("stored", name)
     same = F.coalesce(
         F.when(F.element_at("headers", F.lit("etag")).isNotNull(), validator("etag")).otherwise(validator("last-modified")),
         F.lit(False),

@@ -74,6 +74,13 @@ def test_odd_rows_get_low_toxicity_and_no_language(spark, rows):
     assert contaminated(docs, spark.createDataFrame([(1, None, "...")], "item_id long, question string, answer string")).count() == 0
 
 
+def test_texts_without_a_letter_have_no_language(spark):
+    rows = [(i, f"the word of number {i}", "en") for i in range(30)] + [(i, f"le mot du numéro {i}", "fr") for i in range(30, 60)]
+    docs = spark.createDataFrame([*rows, (90, "½ ² ① Ⅷ 12", None), (91, "½ é", None)], "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang_pred for r in languages(docs, F.lit(True)).where("doc_id >= 90").collect()}
+    assert found[90] == "und" and found[91] in ("en", "fr")
+
+
 def test_held_out_toxicity_and_language(spark, sf001):
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
     scores = queries.toxicity_scores(spark, sf001).join(labels, "doc_id").where("held_out")
@@ -138,6 +145,14 @@ def test_an_item_of_one_sentence_is_found_by_its_order_of_words(spark):
     assert [(r.doc_id, r.item_id) for r in found] == [(1, 0)]
 
 
+def test_a_short_question_is_found_by_its_order_of_words(spark):
+    long = "This item is here to make the passages that are compared as long as they are in practice, with many words in them."
+    items = spark.createDataFrame([(0, "What is DNA?", "A molecule."), (1, long, "Yes.")], "item_id long, question string, answer string")
+    texts = ["DNA is long. We ask what a cell does with it, and how a molecule of this size fits.", "What is DNA? A molecule.", "Quiz: what is DNA? It is a molecule."]
+    found = contaminated(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), items).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 0), (2, 0)]
+
+
 def test_ordinary_texts_of_a_rare_language_are_kept(spark):
     rand = random.Random(8)
     english = lambda: " ".join(f"{rand.choice(['the', 'of', 'and'])} word{rand.randrange(10**6)}" for _ in range(40))
