@@ -59,10 +59,12 @@ def run_audited(
     windows: list[tuple[dt.date, dt.date]] | None = None,
     window_counts: Callable[[DataFrame], list[int]] | None = None,
     writers: int = 0,
+    tag: str | None = None,
 ) -> LoadOutcome:
     """Build the new target from the current one, publish it and audit the run.
 
     ``writers`` is the number of tasks that write the target; 0 leaves it to Spark.
+    ``tag`` ends the name of the new version's folder.
 
     ``windows`` makes one audit row per window instead of one per run;
     ``window_counts`` then gives the target size after each window.
@@ -75,7 +77,7 @@ def run_audited(
         current = wh.read(target)
         new_target = build(current).select(current.columns)
         counts = window_counts(current) if (windows and window_counts) else None
-        after = wh.publish(target, spread_writers(new_target, writers))
+        after = wh.publish(target, spread_writers(new_target, writers), tag=tag)
     except Exception as err:
         text = f"{type(err).__name__}: {err}"
         spans = windows or [(None, None)]

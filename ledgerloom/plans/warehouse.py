@@ -120,6 +120,11 @@ class Warehouse:
                 return row[1]
         return None
 
+    def versions(self, name: str) -> list[str]:
+        """Folder names of all versions of ``name`` that were written to their end, oldest first."""
+        folder = f"{self.root}/{name}"
+        return sorted(v for v in self._children(folder) if v != CURRENT and "_SUCCESS" in self._children(f"{folder}/{v}"))
+
     def publish(
         self, name: str, df: DataFrame, partition_by: list[str] | None = None, tag: str | None = None
     ) -> int:

@@ -12,17 +12,22 @@ the target as the load published it.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerloom.operators import checks, profiles, repair, versions
+from ledgerloom.operators import activity, checks, profiles, repair, versions
 from ledgerloom.operators import merge as M
 from ledgerloom.operators import rollup as R
 from ledgerloom.plans import loads as L
+from ledgerloom.plans import period_loads, sql_jobs, transfer
 from ledgerloom.plans.audit import AUDIT_TABLE
-from ledgerloom.plans.warehouse import Warehouse
+from ledgerloom.plans.warehouse import Warehouse, shared_dir
+from ledgerloom.schema import ENRICHMENT_COLUMNS, KEY
 from ledgerloom.sinks import csv_export, tables
 from ledgerloom.sources import copy_format as C
+from ledgerloom.sources.record_files import RecordFormat
 from ledgerloom.sources.sql_template import merchant_rollup_template, run_sql_template
 from ledgerloom.sources.tables import read_folder_table, table_path
 from ledgerloom.streaming import recovery
@@ -434,3 +439,72 @@ def stream_state_recovery(spark: SparkSession, folder: str) -> DataFrame:
 def audit_run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Runs, outcomes and last success per load job in the audit log."""
     return checks.audit_run_summary(audit_log(spark, folder))
+
+
+# Loads over periods, files and several targets ----------------------------------
+
+
+def target_file_transfer(spark: SparkSession, folder: str) -> DataFrame:
+    """The target moved to another warehouse through tab-separated text files."""
+    wh = Warehouse.create(spark)
+    form = RecordFormat(delimiter="\t", quote='"', escape="\\", null_token="NULL")
+    path = f"{wh.root}/merchant_target_files"
+    transfer.export_target(target(spark, folder), path, form)
+    transfer.load_files(wh, path, form)
+    return _target_after(wh)
+
+
+def sql_job_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Transaction volumes by three columns, each in a target of its own, and one job that fails."""
+    wh = sandbox(spark, folder)
+    columns = {"by_category": "merchant_sic_cde", "by_country": "merchant_country_cde", "broken": "no_such_column", "by_load_date": "record_load_date"}
+    jobs = [sql_jobs.SqlJob(name, sql_jobs.volume_by(column)) for name, column in columns.items()]
+    return sql_jobs.job_report(wh, sql_jobs.run_sql_jobs(wh, jobs))
+
+
+def lasting_target_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """The target loaded period by period, each load in a process of its own."""
+    root = f"{shared_dir(spark)}/merchants_{uuid.uuid4().hex[:12]}"
+    lasting_warehouse(spark, folder, root)
+    return period_loads.load_periods(spark, folder, root, load_date=RUN_DATE, writers=2)
+
+
+def undoable_target_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """What three loads and the undo of the last one changed in the target."""
+    wh = sandbox(spark, folder)
+    for start, end in period_loads.periods(("2025-01-01", "2025-07-01")):
+        period_loads.logged_refresh(wh, start, end, RUN_DATE)
+    period_loads.undo_last_load(wh)
+    return period_loads.change_log(wh)
+
+
+def touched_merchant_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """New figures of the merchants that the latest transactions touch, loaded into the target."""
+    wh = sandbox(spark, folder)
+    held = target(spark, folder).select(KEY, F.lit(True).alias("held"))
+    touched = L.materialize(wh, activity.touched_merchants(facts(spark, folder), RUN_DATE), "merchant_touched")
+    L.run_audited(wh, "card_merchants_touched", lambda current: activity.with_metrics(current, touched))
+    return touched.join(held, KEY, "left").select(*touched.columns, F.col("held").isNotNull().alias("in_target"))
+
+
+def procedure_parity_check(spark: SparkSession, folder: str) -> DataFrame:
+    """What the full refresh would change for each merchant against the incremental merge."""
+    merged, refreshed = sandbox(spark, folder), sandbox(spark, folder)
+    L.incremental_merge(merged, load_date=RUN_DATE)
+    L.full_refresh(refreshed, load_date=RUN_DATE)
+    shared = R.merchant_rollup(facts(spark, folder), load_date=RUN_DATE).groupBy(KEY).count().where("count > 1")
+    return activity.load_differences(_target_after(merged), _target_after(refreshed), shared, ENRICHMENT_COLUMNS)
+
+
+def merchant_spelling_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per merchant number with its main spelling, which is stored for every spelling."""
+    wh = Warehouse.create(spark)
+    grain = L.materialize(wh, activity.spelling_grain(facts(spark, folder)), "merchant_grain")
+    spellings = L.materialize(wh, activity.main_spellings(grain), "merchant_main_spelling")
+    return activity.merged_spellings(grain, spellings, target(spark, folder))
+
+
+def merchant_trailing_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each merchant's trailing twelve months at every month end, from stored monthly parts."""
+    parts = L.materialize(Warehouse.create(spark), activity.monthly_parts(facts(spark, folder)), "merchant_months")
+    return activity.trailing_activity(parts)

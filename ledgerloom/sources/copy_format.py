@@ -151,7 +151,11 @@ def parse_line(line: Column) -> Column:
     time however many checks read it.
     """
     closed = line.rlike(WELL_FORMED)
-    values = F.transform(F.when(closed, split_fields(line)), field_value)
+    return typed_record(F.transform(F.when(closed, split_fields(line)), field_value))
+
+
+def typed_record(values: Column) -> Column:
+    """Field texts checked and typed as a target row: ``struct(values, reason, row)``; null for an unclosed quote."""
     return F.get(
         F.transform(
             F.array(values),
