@@ -10,11 +10,13 @@ stays in place and the error is raised again.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerloom.functions.dates import (
     DEFAULT_END,
@@ -304,32 +306,59 @@ def staged_merge(
     max_batches: int = 0,
     load_date=None,
     job_name: str = "card_merchants_staged",
+    staging: str | None = None,
+    repeat: list[dt.date] | None = None,
 ) -> LoadOutcome:
     """Stage per-window partials, merge them into exact totals, upsert once.
 
-    Each run stages its windows in a folder of its own, so nothing an earlier
-    run staged, perhaps with windows of another length, is counted again. The
-    merge reads them back, counts each account once per merchant and replaces target rows by key.
-    The result does not depend on ``window_days``.
+    The merge counts each account once per merchant over all windows and
+    replaces target rows by key. The result does not depend on ``window_days``.
+
+    A run without ``staging`` stages all its windows for itself. With a name,
+    staged windows stay for later runs of that name: ``repeat`` gives the first
+    days of the windows to stage again, and the others are merged as they are.
+    A window that was staged more than once counts as it was staged last.
     """
     start = parse_date(start_date, DEFAULT_START)
     end = parse_date(end_date, DEFAULT_END)
     stamp = _default_load_date(load_date)
     windows = window_plan(start, end, window_days, max_batches)
+    todo = windows if repeat is None else [w for w in windows if w[0] in {parse_date(d, DEFAULT_START) for d in repeat}]
+    path = f"{wh.root}/{STAGE_TABLE}/{staging or uuid.uuid4().hex}"
 
     def build(current: DataFrame) -> DataFrame:
-        stage_path = wh.new_location(STAGE_TABLE)
-        partials = R.stage_batch_partials(wh.read(FACTS_TABLE), start, end, window_days, max_batches)
-        R.write_staged_partials(partials, stage_path)
         if not windows:
             return current
-        staged = wh.spark.read.schema(partials.schema).parquet(stage_path)
-        merged = R.merge_staged_partials(staged, stamp)
-        return M.replace_by_key(current, merged, on_duplicate="pick")
+        planned = wh.spark.createDataFrame(windows, "batch_start date, batch_end date")
+        run = _last_run(wh, path) + 1
+        if todo:
+            facts = _window_union(wh.read(FACTS_TABLE), todo, start, window_days)
+            partials = R.stage_batch_partials(facts, start, end, window_days, max_batches)
+            R.write_staged_partials(partials, f"{path}/rows/run={run}")
+            # The windows are entered last, so a run that stopped before counts for none.
+            done = wh.spark.createDataFrame([(run, *w) for w in todo], "run int, batch_start date, batch_end date")
+            done.coalesce(1).write.mode("append").parquet(f"{path}/windows")
+        elif run == 1:
+            raise ValueError(f"no window is staged under {staging!r}")
+        staged = wh.spark.read.parquet(f"{path}/windows").groupBy("batch_start", "batch_end").agg(F.max("run").alias("run"))
+        latest = planned.join(staged, ["batch_start", "batch_end"], "left")
+        missing = latest.where("run is null").agg(F.min("batch_start")).first()[0]
+        if missing:
+            raise ValueError(f"the window from {missing} has not been staged")
+        schema = R.stage_batch_partials(wh.read(FACTS_TABLE), start, end, window_days, max_batches).schema.add("run", T.IntegerType())
+        rows = wh.spark.read.schema(schema).parquet(f"{path}/rows")
+        # One row per window, at most one per day.
+        rows = rows.join(F.broadcast(latest.select("batch_start", "run")), ["batch_start", "run"], "left_semi")
+        return M.replace_by_key(current, R.merge_staged_partials(rows, stamp), on_duplicate="pick")
 
     return run_audited(wh, job_name, build)
 
 
+def _last_run(wh: Warehouse, path: str) -> int:
+    """Number of the last run that began to stage windows below ``path``."""
+    return max((int(child.split("=")[1]) for child in wh.children(f"{path}/rows") if child.startswith("run=")), default=0)
+
+
 def incremental_merge(
     wh: Warehouse, load_date=None, job_name: str = "card_merchants_incremental"
 ) -> LoadOutcome:

@@ -73,8 +73,8 @@ class Warehouse:
         held = spark.catalog.getDatabase(database).locationUri
         if wh._qualified_path(held) != wh._qualified_path(root):
             raise ValueError(f"database {database} belongs to {held}; name another one for {root}")
-        for name in wh._children(root):
-            marks = wh._children(f"{root}/{name}/{CURRENT}")
+        for name in wh.children(root):
+            marks = wh.children(f"{root}/{name}/{CURRENT}")
             if marks:
                 wh.point(name, f"{root}/{name}/{max(marks).split('-', 1)[1]}")
         return wh
@@ -123,7 +123,7 @@ class Warehouse:
     def versions(self, name: str) -> list[str]:
         """Folder names of all versions of ``name`` that were written to their end, oldest first."""
         folder = f"{self.root}/{name}"
-        return sorted(v for v in self._children(folder) if v != CURRENT and "_SUCCESS" in self._children(f"{folder}/{v}"))
+        return sorted(v for v in self.children(folder) if v != CURRENT and "_SUCCESS" in self.children(f"{folder}/{v}"))
 
     def publish(
         self, name: str, df: DataFrame, partition_by: list[str] | None = None, tag: str | None = None
@@ -151,7 +151,7 @@ class Warehouse:
         A partitioned table is entered anew, since the catalog would keep the
         partitions of the old version; no file is touched.
         """
-        partitioned = any("=" in child for child in self._children(path))
+        partitioned = any("=" in child for child in self.children(path))
         if self.exists(name) and not partitioned and not self._is_partitioned(name):
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION {_literal(path)}")
             self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
@@ -174,14 +174,15 @@ class Warehouse:
         files, where = self._file_system(path)
         return files.makeQualified(where).toString()
 
-    def _children(self, path: str) -> list[str]:
+    def children(self, path: str) -> list[str]:
+        """Names of the files and folders in ``path``; none if it is missing."""
         files, where = self._file_system(path)
         return [entry.getPath().getName() for entry in files.listStatus(where)] if files.exists(where) else []
 
     def _mark_current(self, name: str, path: str) -> None:
         """Record ``path`` as the current version: one new file, so it happens wholly or not at all."""
         folder = f"{self.root}/{name}/{CURRENT}"
-        last = max(self._children(folder), default="0-")
+        last = max(self.children(folder), default="0-")
         marker = f"{folder}/{int(last.split('-', 1)[0]) + 1:012d}-{path.rsplit('/', 1)[-1]}"
         files, where = self._file_system(marker)
         files.create(where, False).close()

@@ -384,3 +384,20 @@ def test_a_target_lasts_from_run_to_run(spark, sf001):
     assert again.count("merchant_target") == first.rows_after > first.rows_before
     assert len(again.read("merchant_target").inputFiles()) == 3
     assert L.query_copy_job(again, settings).rows_before == first.rows_after
+
+
+def test_staged_merge_repeats_one_window_and_keeps_the_others(spark):
+    wh = _warehouse(spark, facts_df(spark, [txn(posted=D(2024, 1, 2)), txn(account="b", posted=D(2024, 1, 9))]), target_df(spark, []))
+    run = lambda **more: L.staged_merge(wh, "2024-01-01", "2024-01-15", 7, 0, "2026-01-01", staging="year", **more)
+    with pytest.raises(ValueError, match="no window is staged"):
+        run(repeat=[])
+    run()
+    # Both windows change, but only the second one is staged again.
+    wh.publish(L.FACTS_TABLE, facts_df(spark, [txn(account=a, posted=D(2024, 1, day)) for a in "cd" for day in (3, 10)]))
+    run(repeat=["2024-01-08"])
+    assert [(r.counter_party_cnt, r.total_tnx_count) for r in wh.read(L.TARGET_TABLE).collect()] == [(3, 3)]
+    wh.publish(L.FACTS_TABLE, facts_df(spark, []))
+    run(repeat=["2024-01-08"])
+    assert wh.read(L.TARGET_TABLE).first().total_tnx_count == 1
+    with pytest.raises(ValueError, match="2024-01-15 has not been staged"):
+        L.staged_merge(wh, "2024-01-01", "2024-01-22", 7, 0, "2026-01-01", staging="year", repeat=["2024-01-08"])
