@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.dates import parse_date
 from ledgerloom.functions.keys import party_key
 from ledgerloom.functions.validity import is_valid_merchant
-from ledgerloom.operators.rollup import conform_to_target, facts_by_key
+from ledgerloom.operators.rollup import conform_to_target, facts_by_key, valid_facts
 from ledgerloom.schema import ACCOUNT, AMOUNT, KEY, KEY_PARTS, LOAD_DATE, METRICS, POSTED
 
 
@@ -164,9 +164,31 @@ def refresh_metrics(target: DataFrame, facts: DataFrame) -> DataFrame:
     Metrics are recomputed over all valid facts of the key text; a NULL sum
     overwrites the stored one. Rows without facts and all other columns stay.
     """
-    fresh = facts_by_key(facts).select(
-        KEY, *[F.col(m).alias(f"_new_{m}") for m in METRICS], F.lit(True).alias("_hit")
+    return _with_metrics(target, facts_by_key(facts))
+
+
+def refresh_metrics_by_key(target: DataFrame, facts: DataFrame) -> DataFrame:
+    """:func:`refresh_metrics` over transactions whose stored ``party_id`` is right.
+
+    Figures are taken per merchant and account first. Over tables from
+    :func:`ledgerloom.sinks.tables.write_key_layout` that step and the join
+    shuffle neither table; only one row per merchant and task moves.
+    """
+    per_account = valid_facts(facts).groupBy(KEY, ACCOUNT).agg(
+        F.sum(AMOUNT).alias("_usd"), F.count(F.lit(1)).alias("_rows"), F.max(POSTED).alias("_last")
     )
+    per_key = per_account.groupBy(KEY).agg(
+        F.count(ACCOUNT).alias("counter_party_cnt"),
+        F.sum("_usd").cast("decimal(28,2)").alias("total_usd_amount"),
+        F.sum("_rows").alias("total_tnx_count"),
+        F.max("_last").alias("last_tnx_date"),
+    )
+    return _with_metrics(target, per_key)
+
+
+def _with_metrics(target: DataFrame, per_key: DataFrame) -> DataFrame:
+    """Target rows with the metrics of ``per_key`` where it has their key."""
+    fresh = per_key.select(KEY, *[F.col(m).alias(f"_new_{m}") for m in METRICS], F.lit(True).alias("_hit"))
     joined = target.join(fresh, on=KEY, how="left")
     return joined.select(
         [

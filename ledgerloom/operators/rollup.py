@@ -27,6 +27,7 @@ from ledgerloom.functions.dates import (
     window_plan,
 )
 from ledgerloom.functions.keys import party_key
+from ledgerloom.functions.sizes import parts_for
 from ledgerloom.functions.validity import is_valid_merchant
 from ledgerloom.schema import (
     ACCOUNT,
@@ -218,8 +219,7 @@ def cluster_by_window(partials: DataFrame) -> DataFrame:
     plus one per window boundary instead of one per task and window, and a
     busy window is still spread over several tasks.
     """
-    n = int(partials.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return partials.repartitionByRange(n, "batch_start", *KEY_PARTS, ACCOUNT)
+    return partials.repartitionByRange(parts_for(partials), "batch_start", *KEY_PARTS, ACCOUNT)
 
 
 def write_staged_partials(partials: DataFrame, path: str) -> None:

@@ -223,6 +223,12 @@ def refresh_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return M.refresh_metrics(target(spark, folder), facts(spark, folder))
 
 
+def key_layout_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The refreshed target from tables laid out by merchant key, which the refresh need not shuffle."""
+    by_key = tables.write_key_layout(Warehouse.create(spark), facts(spark, folder), target(spark, folder))
+    return M.refresh_metrics_by_key(by_key[1], by_key[0])
+
+
 def fill_first_seen(spark: SparkSession, folder: str) -> DataFrame:
     """Target rows with missing first-seen dates filled from the transactions."""
     return M.fill_first_seen(target(spark, folder), facts(spark, folder))

@@ -1,4 +1,4 @@
-"""Whole-table rewrites: sandbox copies, a keyed copy and a month-partitioned layout."""
+"""Whole-table rewrites: sandbox copies, a keyed copy, and layouts by month and by merchant key."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import month_start
 from ledgerloom.functions.keys import party_key
+from ledgerloom.functions.sizes import parts_for
 from ledgerloom.plans.warehouse import Warehouse
 from ledgerloom.schema import ACCOUNT, CARD_TXN_COLUMNS, KEY, KEY_PARTS, POSTED
 
@@ -68,12 +69,11 @@ def write_month_layout(
     large share of a month, is spread over several tasks instead of landing
     in one. Each file holds a sorted run of merchants: parquet min/max
     statistics then let merchant lookups skip most row groups, and a month
-    filter prunes whole folders. ``files_per_month`` scales the number of
-    ranges.
+    filter prunes whole folders. The number of ranges follows the size of the
+    table, or ``files_per_month`` if given.
     """
     laid = month_layout(facts)
-    spark = facts.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = parts_for(laid)
     if files_per_month and files_per_month > 0:
         months = laid.select("posted_month").distinct().count()
         n = max(months * int(files_per_month), 1)
@@ -98,6 +98,47 @@ def read_months(laid_out: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     )
 
 
+def write_buckets(wh: Warehouse, df: DataFrame, name: str, buckets: int, *by: str) -> DataFrame:
+    """Write ``df`` as a table in ``buckets`` buckets by the hash of the ``by`` columns.
+
+    Jobs that group or join by these columns then read rows of one key
+    together and need no shuffle of the table. An earlier table of that name
+    is replaced in the catalog; its files stay.
+    """
+    (
+        df.repartition(buckets, *by)
+        .write.mode("overwrite")
+        .bucketBy(buckets, *by)
+        .sortBy(*by)
+        .option("path", wh.new_location(name))
+        .saveAsTable(wh.qualified(name), format="parquet")
+    )
+    return wh.read(name)
+
+
+def write_key_layout(
+    wh: Warehouse,
+    facts: DataFrame,
+    target: DataFrame,
+    buckets: int = 0,
+    facts_name: str = "card_txn_by_key",
+    target_name: str = "merchant_target_by_key",
+) -> tuple[DataFrame, DataFrame]:
+    """Lay out transactions and target by merchant key, for jobs that match the two again and again.
+
+    Transactions get their key recomputed and are bucketed by key and account:
+    one merchant with a third of all transactions is spread over all buckets,
+    and accounts can still be told apart without a shuffle. The target has a
+    row per merchant and is bucketed by key alone. Both have the same number
+    of buckets, by default one for each part of the transactions.
+    """
+    n = buckets if buckets > 0 else parts_for(facts)
+    return (
+        write_buckets(wh, with_party_key(facts), facts_name, n, KEY, ACCOUNT),
+        write_buckets(wh, target, target_name, n, KEY),
+    )
+
+
 def spread_writers(df: DataFrame, writers: int, *keys: str) -> DataFrame:
     """Spread rows over ``writers`` tasks (one output file or connection each).
 
