@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm import queries
 from ledgerloom.llm.decontamination import contaminated
-from ledgerloom.llm.divergence import quality_verdicts
+from ledgerloom.llm.divergence import common_words, quality_verdicts
 from ledgerloom.llm.language import Network, languages
 from ledgerloom.llm.toxicity import ExampleIndex, calibrated, toxicity
 
@@ -177,3 +177,21 @@ def test_quality_counts_equal_plain_python(spark, sf001):
         assert (r.n_words, r.word_chars, r.n_repeat_words) == (len(words), sum(map(len, words)), len(repeated))
         assert (r.n_symbols, r.n_dup_lines) == (len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)))
         assert r.base_failed == (len(words) < 50 or 100 * len(repeated) > 50 * len(words))
+
+
+def test_a_further_language_is_judged_by_its_own_words(spark):
+    # All texts are made up for the test.
+    rand = random.Random(6)
+
+    def text(short, share=0.4):
+        word = lambda: "".join(rand.choice("aeiklmnorstuv") for _ in range(7))
+        return " ".join(rand.choice(short) if rand.random() < share else word() for _ in range(120))
+
+    finnish, english = "ja on ei se oli hän".split(), "the of and to a in".split()
+    rows = [(i, text(english), "en") for i in range(600)] + [(i, text(finnish), "fi") for i in range(600, 1200)]
+    rows += [(2000, text(finnish), None), (2001, text(finnish, 0), "fi"), (2002, text(["qq"]), None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert set(common_words(docs)) >= {*finnish, *english} - {"a"}
+    kept = {r.doc_id: r.kept for r in quality_verdicts(docs).collect()}
+    assert all(kept[i] for i in range(1200))
+    assert (kept[2000], kept[2001], kept[2002]) == (True, False, False)
