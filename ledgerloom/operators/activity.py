@@ -14,14 +14,18 @@ from ledgerloom.schema import ACCOUNT, AMOUNT, KEY, KEY_PARTS, LOAD_DATE, METRIC
 
 
 def monthly_parts(facts: DataFrame) -> DataFrame:
-    """Transactions per merchant, account and posting month: ``month, party_id, account, amount, amounts, tnx``.
+    """Transactions per merchant, account and posting month: ``month, party_id, account, amount, amounts, tnx, again``.
 
-    Stored once, they give exact figures for any range of months. The key text
-    is built after a first aggregate on its parts.
+    Stored once, they give exact figures for any range of months. ``again`` is
+    the next month in which the merchant has the account. Parts of a merchant
+    lie together, so later sums per merchant shuffle little; a busy merchant is
+    still spread over several tasks by account.
     """
-    parts = facts.where(is_valid_merchant() & F.col(POSTED).isNotNull()).groupBy(month_start(POSTED).alias("month"), *KEY_PARTS, F.col(ACCOUNT).alias("account"))
+    valid = facts.where(is_valid_merchant() & F.col(POSTED).isNotNull())
+    parts = valid.groupBy(month_start(POSTED).alias("month"), party_key().alias(KEY), F.col(ACCOUNT).alias("account"))
     parts = parts.agg(F.sum(AMOUNT).alias("amount"), F.count(AMOUNT).alias("amounts"), F.count("*").alias("tnx"))
-    return parts.groupBy("month", party_key().alias(KEY), "account").agg(*[F.sum(c).alias(c) for c in ("amount", "amounts", "tnx")])
+    again = F.lead("month").over(Window.partitionBy(KEY, "account").orderBy("month"))
+    return parts.repartitionByRange(KEY, "account").withColumn("again", again)
 
 
 def trailing_activity(parts: DataFrame, months: int = 12) -> DataFrame:
@@ -35,8 +39,7 @@ def trailing_activity(parts: DataFrame, months: int = 12) -> DataFrame:
     """
     months = max(int(months), 1)
     leaves = F.add_months("month", months)
-    again = F.lead("month").over(Window.partitionBy(KEY, "account").orderBy("month"))
-    accounts = parts.where("account is not null").select(KEY, "month", F.least(leaves, F.coalesce(again, leaves)).alias("until"), F.lit(1).alias("accounts"))
+    accounts = parts.where("account is not null").select(KEY, "month", F.least(leaves, "again").alias("until"), F.lit(1).alias("accounts"))
     volume = parts.groupBy(KEY, "month").agg(*[F.sum(c).alias(c) for c in ("amount", "amounts", "tnx")])
     volume = volume.select("*", leaves.alias("until"), F.lit(1).alias("active"))
     figures = ["accounts", "amount", "amounts", "tnx", "active"]
@@ -56,10 +59,10 @@ def trailing_activity(parts: DataFrame, months: int = 12) -> DataFrame:
         *[F.sum(c).over(by_month).alias(c) for c in figures],
     )
     # Figures stay the same until the next change; no month after the last with transactions counts.
-    last = parts.agg(F.max("month").alias("last"))
+    last = parts.agg(F.max("month")).scalar()
     return (
         running.where("tnx > 0")
-        .join(F.broadcast(last))
+        .withColumn("last", last)
         .withColumn("month", F.explode(F.expr("sequence(month, greatest(month, least(add_months(next, -1), last)), interval 1 month)")))
         .where("month <= last")
         .select(

@@ -110,6 +110,17 @@ def test_trailing_figures_for_any_length_of_period(spark):
     assert single.agg(F.sum("total_tnx_count")).first()[0] == 5
 
 
+def test_trailing_figures_do_not_shuffle_stored_parts_by_account(spark):
+    wh = Warehouse.create(spark)
+    rows = [txn(account=a, posted=D(2024, m, 9)) for a, m in [("a", 1), ("a", 3), ("b", 3), (None, 3), ("a", 7)]]
+    wh.publish("parts", activity.monthly_parts(facts_df(spark, rows)))
+    stored = wh.read("parts")
+    again = {(r.account, r.month.month): r.again and r.again.month for r in stored.collect()}
+    assert again == {("a", 1): 3, ("a", 3): 7, ("a", 7): None, ("b", 3): None, (None, 3): None}
+    plan = activity.trailing_activity(stored)._jdf.queryExecution().executedPlan().toString()
+    assert not any("hashpartitioning" in line and "account" in line for line in plan.splitlines())
+
+
 def test_a_touched_merchant_keeps_its_other_columns(spark):
     facts = facts_df(spark, [txn(loaded=D(2025, 1, 1)), txn(account="b", loaded=D(2026, 1, 2)), txn(parts(merchant_nbr="2"), loaded=D(2025, 1, 1))])
     fresh = activity.touched_merchants(facts, D(2026, 1, 1))
