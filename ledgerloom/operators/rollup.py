@@ -12,6 +12,7 @@ task. The key text is built after grouping, once per merchant.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -268,19 +269,24 @@ def approx_counterparties(
     end_date=None,
     relative_sd: float = 0.01,
 ) -> DataFrame:
-    """Estimated distinct accounts per merchant with a HyperLogLog++ sketch.
+    """Estimated distinct accounts per merchant with a HyperLogLog sketch.
 
     One aggregate with no distinct-count shuffle: each task builds a small
-    sketch per merchant and only sketches are shuffled. Groups and key
-    columns are exact; with ``relative_sd=0.01`` nearly all estimates fall
-    within a few percent of the exact count, and an empty set gives 0.
+    sketch per merchant and only sketches are shuffled. A sketch grows with
+    the accounts it has seen, so the many merchants with few accounts take
+    little memory. Groups and key columns are exact; with ``relative_sd=0.01``
+    nearly all estimates fall within a few percent of the exact count, and an
+    empty set gives 0.
     """
     start = parse_date(start_date, DEFAULT_START)
     end = parse_date(end_date, DEFAULT_END)
+    # The error is 1.04 / sqrt(2 ** size); Spark takes sizes from 4 to 21.
+    size = min(max(math.ceil(2 * math.log2(1.04 / relative_sd)), 4), 21)
+    # Sketches pass over empty text, which is an account like any other; its hash is not empty.
+    account = F.when(F.col(ACCOUNT).isNotNull(), F.xxhash64(ACCOUNT))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(account, F.lit(size)))
     rolled = (
-        window_facts(facts, start, end)
-        .groupBy(*KEY_PARTS)
-        .agg(F.approx_count_distinct(ACCOUNT, relative_sd).cast("bigint").alias("approx_counterparty_cnt"))
+        window_facts(facts, start, end).groupBy(*KEY_PARTS).agg(estimate.cast("bigint").alias("approx_counterparty_cnt"))
     )
     return rolled.select(party_key().alias(KEY), *KEY_PARTS, "approx_counterparty_cnt")
 

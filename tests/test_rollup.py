@@ -133,6 +133,12 @@ def test_approximate_counts_are_close(spark, sf001):
     assert close >= 0.95 * len(rows)
 
 
+def test_sketches_grow_with_their_accounts(spark):
+    approx = R.approx_counterparties(facts_df(spark, [txn(account=a) for a in ("", "a", "a", None)]))
+    assert [r.approx_counterparty_cnt for r in approx.collect()] == [2]
+    assert "hll_sketch_agg" in approx._jdf.queryExecution().executedPlan().toString()
+
+
 def test_plans_have_no_python_udfs(spark, sf001):
     facts = spark.read.parquet(f"{sf001}/card_txn.parquet")
     plan = R.merchant_rollup(facts, "2024-01-01", "2025-01-01", "2026-01-01")._jdf.queryExecution().executedPlan().toString()
