@@ -195,13 +195,11 @@ def last_window_rows(per_window: DataFrame, load_date: dt.date) -> DataFrame:
 
     Equals loading the windows one by one in date order with replacement:
     a later window overwrites every earlier figure of the key. Rows that
-    share a key text inside that window keep one row. A key has at most one
-    row per window and tuple, so the join back to its latest window stays
-    small per key.
+    share a key text inside that window keep one row. It is one aggregate, so
+    every task hands on one row per key and not one per window.
     """
-    last = per_window.groupBy(KEY).agg(F.max("batch_start").alias("_last"))
-    latest = per_window.join(last, on=KEY).where(F.col("batch_start") == F.col("_last"))
-    return M.pick_one_per_key(R.conform_to_target(latest, load_date))
+    latest_first = F.struct(F.negative(F.unix_date("batch_start")), M.merchant_preference(per_window))
+    return R.conform_to_target(M.pick_one_per_key(per_window, prefer=latest_first), load_date)
 
 
 def _cumulative_sizes(

@@ -401,3 +401,11 @@ def test_staged_merge_repeats_one_window_and_keeps_the_others(spark):
     assert wh.read(L.TARGET_TABLE).first().total_tnx_count == 1
     with pytest.raises(ValueError, match="2024-01-15 has not been staged"):
         L.staged_merge(wh, "2024-01-01", "2024-01-22", 7, 0, "2026-01-01", staging="year", repeat=["2024-01-08"])
+
+
+def test_the_last_window_of_a_merchant_is_found_in_one_aggregate(spark):
+    rows = [txn(posted=D(2024, 1, 2)), txn(posted=D(2024, 1, 3)), txn(posted=D(2024, 1, 9))]
+    per_window = R.window_batch_rollup(facts_df(spark, rows), "2024-01-01", "2024-02-01", 7)
+    last = L.last_window_rows(per_window, D(2026, 1, 1))
+    assert [(r.total_tnx_count, r.first_occur_date) for r in last.collect()] == [(1, D(2024, 1, 9))]
+    assert "Join" not in last._jdf.queryExecution().executedPlan().toString()
