@@ -403,6 +403,14 @@ def test_staged_merge_repeats_one_window_and_keeps_the_others(spark):
         L.staged_merge(wh, "2024-01-01", "2024-01-22", 7, 0, "2026-01-01", staging="year", repeat=["2024-01-08"])
 
 
+def test_the_incremental_merge_stores_one_row_per_merchant(spark):
+    rows = [txn(parts=parts(merchant_nbr=n), account=a) for n in ("1", "2") for a in "abc"]
+    wh = _warehouse(spark, facts_df(spark, rows), target_df(spark, []))
+    L.incremental_merge(wh, "2026-01-01")
+    assert wh.read("merchant_figures").count() == 2
+    assert [r.counter_party_cnt for r in wh.read(L.TARGET_TABLE).collect()] == [3, 3]
+
+
 def test_the_last_window_of_a_merchant_is_found_in_one_aggregate(spark):
     rows = [txn(posted=D(2024, 1, 2)), txn(posted=D(2024, 1, 3)), txn(posted=D(2024, 1, 9))]
     per_window = R.window_batch_rollup(facts_df(spark, rows), "2024-01-01", "2024-02-01", 7)
