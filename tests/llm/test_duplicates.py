@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.linking import components, maybe_among
-from ledgerloom.llm.near_duplicates import COMMON, near_duplicates, shingle_weights
+from ledgerloom.llm.near_duplicates import COMMON, near_duplicates, rare_shingles, shingle_weights
 from ledgerloom.llm.repeated_lines import (
     _segment_keys,
     lines_within,
@@ -178,3 +178,31 @@ def test_common_shingles_equal_a_full_count(spark):
     rows = spark.createDataFrame([(t,) for t in texts], "text string").repartition(7)
     ids, weights, _ = shingle_weights(rows)
     assert len(want) > 5 and dict(zip(map(int, ids), weights)) == pytest.approx(want)
+
+
+def test_every_shingle_has_its_own_document_frequency(spark):
+    rand = random.Random(9)
+    parts = [" ".join(f"p{i}x{k}" for k in range(6)) for i in range(60)]
+    texts = [" . ".join(rand.sample(parts, rand.randint(1, 3))) for _ in range(600)] + ["one two", "", "..."]
+    sets = [{int(i) for i in next(shingle_sets(pa.array([t]))).ids} for t in texts]
+    often = Counter(i for s in sets for i in s)
+    common = np.array(sorted(often)[::7], dtype=np.uint64)
+    # One row stands there twice and counts twice.
+    texts.append(texts[0])
+    often.update(sets[0])
+    docs = spark.createDataFrame([(texts.index(t), t) for t in texts], "row long, text string").repartition(2)
+    found = {r.row: r.rare for r in rare_shingles(docs, common).collect() if r.rare}
+    known = set(common.tolist())
+    want = {texts.index(t): [often[i] for i in sorted(s - known)] for t, s in zip(texts, sets, strict=False) if s - known}
+    assert len(set(often.values())) > 5 and found == want
+
+
+def test_rare_shingles_link_documents_by_their_own_weight(spark):
+    """Two texts are 0.76 alike, but 0.81 by weight: what differs stands in 45 other texts, what they share in none."""
+    frequent = [" ".join(f"f{i}x{k}" for k in range(16)) for i in range(2)]
+    own = " ".join(f"own{k}" for k in range(104))
+    rows = [(1, f"{own} {frequent[0]}"), (2, f"{own} {frequent[1]}")]
+    rows += [(100 + i, " ".join([frequent[i % 2], *(f"v{i}x{k}" for k in range(40))])) for i in range(90)]
+    rows += [(1000 + i, " ".join(f"u{i}x{k}" for k in range(5))) for i in range(1200)]
+    found = {r.doc_id: r.class_id for r in near_duplicates(docs_of(spark, rows)).collect()}
+    assert found == {i: 1 if i == 2 else i for i, _ in rows}
