@@ -45,3 +45,14 @@ def test_stages_take_odd_and_no_rows(spark, documents, tmp_path):
         assert stage(spark, odd, folder).columns == odd.columns
         assert stage(spark, odd.limit(0), folder).count() == 0
     assert {r.doc_id for r in corpus_pipeline.mix_sources(spark, odd, folder).collect()} == {52}
+
+
+def test_near_copies_leave_by_what_only_they_share(spark):
+    """Two texts are 0.76 alike, but 0.81 by weight, since 45 other texts have what differs."""
+    # All texts here are made up for the test.
+    words = lambda name, n: " ".join(f"{name}x{k}" for k in range(n))
+    texts = {i: f"{words('own', 104)} {words(f'f{i}', 16)}" for i in (1, 2)}
+    texts |= {100 + i: f"{words(f'f{1 + i % 2}', 16)} {words(f'v{i}', 40)}" for i in range(90)}
+    texts |= {1000 + i: words(f"u{i}", 5) for i in range(1200)}
+    docs = spark.createDataFrame([(i, t, "en", "web", 1) for i, t in texts.items()], COLUMNS)
+    assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()} == set(texts) - {2}
