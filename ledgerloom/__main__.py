@@ -34,9 +34,24 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     p.add_argument("--writers", default="0", help="tasks that write the target (default: left to Spark)")
     p.add_argument("--load-date", default=None, help="run date stamped on loaded rows (default today)")
     p.add_argument("--warehouse", default=None, help="folder of the lasting warehouse to load into (default: a new one)")
+    p.add_argument("--wait", action="store_true", help="get ready, print a line, and load once a line comes on standard input")
     return p.parse_args(argv)
 
 
+def told_to_load(spark: SparkSession, tables: str) -> bool:
+    """Get the session ready and wait for a line on standard input; false if the input ends without one.
+
+    A rollup over no transactions makes Spark start its executors and load and
+    compile what the load needs.
+    """
+    from ledgerloom import runs
+    from ledgerloom.operators.rollup import merchant_rollup
+
+    print("ready", flush=True)
+    merchant_rollup(runs.facts(spark, tables), "1970-01-01", "1970-01-01").write.format("noop").mode("overwrite").save()
+    return bool(sys.stdin.readline())
+
+
 def main(argv: list[str] | None = None) -> int:
     args = parse_args(sys.argv[1:] if argv is None else argv)
     from ledgerloom import runs
@@ -59,6 +74,8 @@ def main(argv: list[str] | None = None) -> int:
         writers=args.writers,
     ).validated()
     spark = SparkSession.builder.appName("ledgerloom").getOrCreate()
+    if args.wait and not told_to_load(spark, args.tables):
+        return 0
     if args.warehouse:
         wh = runs.lasting_warehouse(spark, args.tables, args.warehouse)
     else:

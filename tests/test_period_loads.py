@@ -1,4 +1,5 @@
 import datetime as dt
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,8 +8,8 @@ from ledgerloom import runs
 from ledgerloom.operators import activity
 from ledgerloom.plans import loads as L
 from ledgerloom.plans import period_loads, sql_jobs, transfer
-from ledgerloom.plans.audit import AUDIT_TABLE
-from ledgerloom.plans.warehouse import Warehouse
+from ledgerloom.plans.audit import AUDIT_TABLE, AuditRecord, audit_frame
+from ledgerloom.plans.warehouse import Warehouse, shared_dir
 from ledgerloom.sources.record_files import RecordFormat, read_records
 from tests.factories import D, facts_df, parts, target_df, txn
 
@@ -140,3 +141,20 @@ def test_parity_of_merge_and_refresh(spark, sf001):
 def test_periods():
     assert period_loads.periods([]) == [(dt.date(1970, 1, 1), dt.date(2100, 1, 1))]
     assert [a for a, _ in period_loads.periods(["2025-07-01", "2025-01-01", "2025-01-01"])][1:] == [dt.date(2025, 1, 1), dt.date(2025, 7, 1)]
+
+
+def test_a_load_process_gets_ready_and_waits_for_its_turn(spark, sf001):
+    root = f"{shared_dir(spark)}/waiting_{uuid.uuid4().hex}"
+    process = period_loads.start_load(spark, ["--tables", sf001, "--warehouse", root])
+    assert process.stdout.readline() == "ready\n"
+    assert process.poll() is None
+    period_loads.finish(process)
+    assert not Warehouse.open(spark, root).exists(L.TARGET_TABLE)
+
+
+def test_audit_rows_need_no_python_workers(spark):
+    when = dt.datetime(2025, 3, 1, 12, tzinfo=dt.timezone.utc)
+    rows = audit_frame(spark, [AuditRecord("job", "SUCCESS", "done", when, None, 2, 5, D(2025, 1, 1))])
+    assert "LocalTableScan" in rows._jdf.queryExecution().executedPlan().toString()
+    assert rows.select("initial_ts", "record_count_diff", "window_start").first()[1:] == (3, D(2025, 1, 1))
+    assert rows.where("initial_ts = timestamp'2025-03-01 12:00:00'").count() == 1
