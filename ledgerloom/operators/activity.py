@@ -12,6 +12,9 @@ from ledgerloom.functions.keys import party_key
 from ledgerloom.functions.validity import is_valid_merchant
 from ledgerloom.schema import ACCOUNT, AMOUNT, KEY, KEY_PARTS, LOAD_DATE, METRICS, MONEY_SUM, POSTED
 
+#: Parts that the accounts of one merchant are dealt to when its transactions are shuffled.
+ACCOUNT_PARTS = 32
+
 
 def monthly_parts(facts: DataFrame) -> DataFrame:
     """Transactions per merchant, account and posting month: ``month, party_id, account, amount, amounts, tnx, again``.
@@ -114,17 +117,24 @@ def touched_merchants(facts: DataFrame, since: dt.date) -> DataFrame:
 
     Only transactions of such merchants are grouped: the key texts of the new
     rows, few after a daily load, go into the scan as a join that Spark
-    broadcasts or turns into a Bloom filter by their measured size.
+    broadcasts or turns into a Bloom filter by their measured size. Where it
+    shuffles instead, accounts are dealt to ``ACCOUNT_PARTS`` parts, so that a
+    merchant with a large share of all transactions is not one task's work.
     """
     valid = facts.where(is_valid_merchant()).withColumn(KEY, party_key())
     is_new = F.coalesce(F.col(LOAD_DATE) >= F.lit(since), F.lit(False))
-    touched = valid.where(is_new).select(KEY).distinct()
-    return valid.join(touched, KEY, "left_semi").groupBy(KEY).agg(
-        F.count_if(is_new).alias("new_rows"),
-        F.count_distinct(ACCOUNT).alias("counter_party_cnt"),
-        F.sum(AMOUNT).cast(MONEY_SUM).alias("total_usd_amount"),
-        F.count("*").alias("total_tnx_count"),
-        F.max(POSTED).alias("last_tnx_date"),
+    parts = F.explode(F.sequence(F.lit(0), F.lit(ACCOUNT_PARTS - 1))).alias("_part")
+    touched = valid.where(is_new).select(KEY).distinct().select(KEY, parts)
+    dealt = valid.withColumn("_part", F.pmod(F.hash(ACCOUNT), F.lit(ACCOUNT_PARTS)))
+    per_account = dealt.join(touched, [KEY, "_part"], "left_semi").groupBy(KEY, "_part", ACCOUNT).agg(
+        F.count_if(is_new).alias("new_rows"), F.sum(AMOUNT).alias("_usd"), F.count("*").alias("_rows"), F.max(POSTED).alias("_last")
+    )
+    return per_account.groupBy(KEY).agg(
+        F.sum("new_rows").alias("new_rows"),
+        F.count(ACCOUNT).alias("counter_party_cnt"),
+        F.sum("_usd").cast(MONEY_SUM).alias("total_usd_amount"),
+        F.sum("_rows").alias("total_tnx_count"),
+        F.max("_last").alias("last_tnx_date"),
     )
 
 

@@ -158,3 +158,21 @@ def test_audit_rows_need_no_python_workers(spark):
     assert "LocalTableScan" in rows._jdf.queryExecution().executedPlan().toString()
     assert rows.select("initial_ts", "record_count_diff", "window_start").first()[1:] == (3, D(2025, 1, 1))
     assert rows.where("initial_ts = timestamp'2025-03-01 12:00:00'").count() == 1
+
+
+def test_a_busy_merchant_is_spread_by_account(spark):
+    rows = [txn(account=a, loaded=D(2025, 1, 1 + i % 3)) for i, a in enumerate([*map(str, range(200)), None, "7"])]
+    facts = facts_df(spark, rows)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    old = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = activity.touched_merchants(facts, D(2025, 1, 3))
+        read = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in line]
+        assert any("_part" in line for line in read)
+        row = found.first()
+    finally:
+        for name, value in old.items():
+            spark.conf.set(name, value)
+    assert (row.new_rows, row.counter_party_cnt, row.total_tnx_count) == (67, 200, 202)
